@@ -1,0 +1,57 @@
+"""One-pass, bounded-memory sketches that run inside Spark tasks.
+
+`frequent_items` is the mergeable Misra-Gries summary: each task folds its
+Arrow batches into at most `capacity` counters, subtracting the
+(capacity+1)-th largest count whenever the summary overflows. Summed across
+tasks, every estimate undercounts an item by at most n / (capacity + 1)
+and never overcounts it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _fold(counters: dict, capacity: int) -> dict:
+    if len(counters) <= capacity:
+        return counters
+    cut = sorted(counters.values(), reverse=True)[capacity]
+    return {k: v - cut for k, v in counters.items() if v > cut}
+
+
+def _summarise(capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        total = 0
+        for pdf in batches:
+            total += len(pdf)
+            for item, c in pdf["item"].value_counts(dropna=True).items():
+                counters[item] = counters.get(item, 0) + int(c)
+            counters = _fold(counters, capacity)
+        items = list(counters)
+        yield pd.DataFrame(
+            {
+                "item": pd.Series(items + [None], dtype="object"),
+                "count": pd.Series([counters[i] for i in items] + [total], dtype="int64"),
+                "is_total": pd.Series([False] * len(items) + [True], dtype="bool"),
+            }
+        )
+
+    return run
+
+
+def frequent_items_summary(df: DataFrame, col: str, capacity: int = 1999) -> DataFrame:
+    """Merged Misra-Gries counters for string column `col`.
+
+    Returns (item, count, is_total): one row per surviving item with its
+    summed counter, and one row with is_total = true holding the exact row
+    count n. Each item count is within n / (capacity + 1) below its true count.
+    """
+    per_task = df.select(F.col(col).cast("string").alias("item")).mapInPandas(
+        _summarise(capacity), "item string, count long, is_total boolean"
+    )
+    return per_task.groupBy("is_total", "item").agg(F.sum("count").alias("count"))
