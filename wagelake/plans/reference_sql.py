@@ -24,10 +24,18 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The full reference statement of query `name`, clean-step CTEs included."""
+    """The full reference statement of query `name`, clean-step CTEs included.
+
+    A file may open with an `-- input` section defining `raw_lines`, ended by
+    `-- query`; otherwise `raw_lines` is the stored salary_responses table.
+    """
     body = _read(f"{name}.sql")
+    raw = "raw_lines AS (SELECT * FROM salary_responses)"
+    if body.startswith("-- input"):
+        head, body = body.split("-- query", 1)
+        raw = head[len("-- input") :].strip()
     cte = "\n".join(line for line in _read(_CTE_FILE).splitlines() if not line.startswith("--"))
     stripped = body.lstrip()
     if stripped[:5].upper() == "WITH ":
-        return f"WITH {cte},\n{stripped[5:]}"
-    return f"WITH {cte}\n{body}"
+        return f"WITH {raw},\n{cte},\n{stripped[5:]}"
+    return f"WITH {raw},\n{cte}\n{stripped}"

@@ -1,4 +1,4 @@
--- Shared CTEs: strict number parsing, full Unicode lower-casing, clean rows.
+-- Shared CTEs over raw_lines (the stored lines unless a query supplies its own): strict number parsing, full Unicode lower-casing, clean rows.
 -- DuckDB's lower() maps the dotted capital I to plain 'i' and has no final
 -- sigma, and its default trim also strips no-break spaces, so both are
 -- spelled out to match the clean step's rules.
@@ -16,7 +16,7 @@ typed AS (
     CASE WHEN regexp_full_match(trim(remote_ratio, ' ' || chr(9) || chr(10) || chr(13)), '[+-]?[0-9]+')
          THEN try_cast(trim(remote_ratio, ' ' || chr(9) || chr(10) || chr(13)) AS INTEGER) END AS remote_ratio,
     company_location, company_size
-  FROM salary_responses
+  FROM raw_lines
 ),
 normalised AS (
   SELECT response_id, revision, submitted_at, source_file, work_year,
