@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelake.session import ship_package
+
 
 def _fold(counters: dict, capacity: int) -> dict:
     if len(counters) <= capacity:
@@ -51,6 +53,7 @@ def frequent_items_summary(df: DataFrame, col: str, capacity: int = 1999) -> Dat
     summed counter, and one row with is_total = true holding the exact row
     count n. Each item count is within n / (capacity + 1) below its true count.
     """
+    ship_package(df.sparkSession)
     per_task = df.select(F.col(col).cast("string").alias("item")).mapInPandas(
         _summarise(capacity), "item string, count long, is_total boolean"
     )
