@@ -3,8 +3,9 @@
 A cell is a number only when, once surrounding spaces, tabs and line breaks
 are stripped, it is an optional sign followed by decimal digits that fit the
 target type. Anything else ('1.5', '12e4', '123,456', 'n/a') becomes NULL.
-This is stricter than Spark's own cast, which accepts '1.5' for decimals and
-trims other control characters; the rule is the same on every engine.
+Spark's `try_cast` already rejects fractions, exponents and separators; it
+additionally ignores other control characters around the digits, which the
+rule does not, so those cells are excluded first.
 """
 
 from __future__ import annotations
@@ -30,7 +31,12 @@ def strict_integer(col: Column | str, dtype: str = "int") -> Column:
     raises under ANSI mode.
     """
     s = _stripped(col)
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast(dtype))
+    # try_cast accepts exactly an optional sign and ASCII digits in range
+    # (whatever the ANSI setting) once the edges hold no other control
+    # character (first and last characters above U+0020), which is a much
+    # cheaper test than a regular expression.
+    edges_clean = (F.substring(s, 1, 1) > F.lit(" ")) & (F.substring(s, -1, 1) > F.lit(" "))
+    return F.when(edges_clean, s.try_cast(dtype))
 
 
 def unparsable_integer(col: Column | str, dtype: str = "int") -> Column:
