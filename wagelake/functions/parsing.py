@@ -24,19 +24,24 @@ def _stripped(col: Column | str) -> Column:
     return F.btrim(c, F.lit(NUMBER_PADDING))
 
 
+def _edges_above_space(s: Column) -> Column:
+    return (F.substring(s, 1, 1) > F.lit(" ")) & (F.substring(s, -1, 1) > F.lit(" "))
+
+
 def strict_integer(col: Column | str, dtype: str = "int") -> Column:
     """Parse `col` as an integer of `dtype` ('int' or 'bigint'); NULL when not a number.
 
-    Out-of-range values become NULL through `try_cast`, so no value wraps or
-    raises under ANSI mode.
+    `try_cast` accepts exactly an optional sign and ASCII digits in range
+    (whatever the ANSI setting) once no character up to U+0020 sits at
+    either end, and out-of-range values become NULL rather than wrapping or
+    raising. Most cells have clean edges and go straight to the cast; only
+    the others are stripped of spaces, tabs and line breaks first and then
+    checked the same way. Both tests are much cheaper than a regular
+    expression.
     """
-    s = _stripped(col)
-    # try_cast accepts exactly an optional sign and ASCII digits in range
-    # (whatever the ANSI setting) once the edges hold no other control
-    # character (first and last characters above U+0020), which is a much
-    # cheaper test than a regular expression.
-    edges_clean = (F.substring(s, 1, 1) > F.lit(" ")) & (F.substring(s, -1, 1) > F.lit(" "))
-    return F.when(edges_clean, s.try_cast(dtype))
+    c = F.col(col) if isinstance(col, str) else col
+    s = _stripped(c)
+    return F.when(_edges_above_space(c), c.try_cast(dtype)).when(_edges_above_space(s), s.try_cast(dtype))
 
 
 def unparsable_integer(col: Column | str, dtype: str = "int") -> Column:

@@ -10,19 +10,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 
-def complete_condition(cols: Sequence[str]) -> Column:
-    """True when none of `cols` is NULL (the predicate behind `drop_missing`)."""
+def complete_condition(cols: Sequence[str], floating: Sequence[str] = ()) -> Column:
+    """True when none of `cols` is NULL, and none of the `floating` ones is NaN."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
+        if c in floating:
+            cond = cond & ~F.isnan(F.col(c))
     return cond
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows where any of `cols` is NULL (NaN counts as missing for doubles)."""
-    return df.na.drop(how="any", subset=list(cols))
+    """Drop rows where any of `cols` is NULL (NaN counts as missing for floating columns).
+
+    Written as IS NOT NULL predicates so that Catalyst pushes the checks on
+    stored columns down to the file scan.
+    """
+    floating = [f.name for f in df.schema.fields if f.name in cols and isinstance(f.dataType, FractionalType)]
+    return df.filter(complete_condition(cols, floating))
 
 
 def fill_numeric(df: DataFrame, cols: Sequence[str], value: int | float = 0) -> DataFrame:

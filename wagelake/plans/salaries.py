@@ -249,8 +249,15 @@ def typed_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_from_tables(spark: SparkSession, tables_dir: str, as_of: int = SURVEY_CLOSING_YEAR) -> DataFrame:
-    """The clean table of the stored salary lines."""
-    return salaries_clean(typed_lines_from_tables(spark, tables_dir), as_of)
+    """The clean table of the stored salary lines.
+
+    A required number cell that is NULL can never parse, so those lines are
+    skipped before parsing; the check reaches the file scan.
+    """
+    raw = read_table(spark, tables_dir, "salary_responses")
+    required_numbers = [c for c in REQUIRED if c in NUMBER_FIELDS]
+    raw = raw.filter(complete_condition(required_numbers))
+    return salaries_clean(type_salary_lines(raw), as_of)
 
 
 def salaries_clean_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ and adding it with `addPyFile`, once per session.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 import uuid
 import zipfile
 
@@ -51,3 +52,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED_FLAG, "true")
+
+
+def run_concurrently(task, items: list, workers: int = 5) -> list:
+    """Submit independent Spark jobs from a few driver threads.
+
+    Small jobs then share the executors instead of queueing one after
+    another. Results keep the order of `items`; the first failure is raised
+    once every submitted task has finished.
+    """
+    if not items:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return list(pool.map(task, items))
