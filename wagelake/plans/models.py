@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,13 +97,14 @@ def _encoders(cols: list[str]) -> list:
 
 
 def salary_model_pipeline() -> Pipeline:
-    """One-hot attributes + work year -> log salary, with a Huber loss that the
-    few unconverted or mistyped amounts cannot pull far."""
+    """One-hot attributes + work year -> log salary by ridge least squares. Up to
+    4096 features Spark solves the normal equations in one pass over the data;
+    beyond that it iterates (L-BFGS)."""
     stages, vecs = _encoders(SALARY_FEATURES)
     assemble = VectorAssembler(inputCols=vecs + ["work_year_f"], outputCol="features")
     learner = LinearRegression(
         featuresCol="features", labelCol="log_salary", predictionCol="log_prediction",
-        loss="huber", regParam=0.001, maxIter=200,
+        solver="auto", regParam=0.001, elasticNetParam=0.0, maxIter=100,
     )
     return Pipeline(stages=stages + [assemble, learner])
 
@@ -115,7 +116,17 @@ def _salary_features(df: DataFrame) -> DataFrame:
 
 
 def train_salary_model(train: DataFrame, path: str | None = None) -> PipelineModel:
-    model = salary_model_pipeline().fit(_salary_features(train))
+    """Fit the pipeline and append a stage that keeps predictions within the
+    training range of log salary, so a rare category cannot produce an absurd
+    amount."""
+    featured = _salary_features(train)
+    fitted = salary_model_pipeline().fit(featured)
+    lo, hi = featured.agg(F.min("log_salary"), F.max("log_salary")).first()
+    clip = SQLTransformer(
+        statement=f"SELECT *, LEAST(GREATEST(log_prediction, {float(lo)!r}), {float(hi)!r}) AS bounded_log_prediction "
+        "FROM __THIS__"
+    )
+    model = PipelineModel(fitted.stages + [clip])
     if path:
         model.write().overwrite().save(path)
     return model
@@ -126,7 +137,7 @@ def score_salaries(model: PipelineModel, clean: DataFrame) -> DataFrame:
     features = _categories(clean, SALARY_FEATURES).withColumns({"work_year_f": F.col("work_year").cast("double"), "log_salary": F.lit(0.0)})
     scored = model.transform(features)
     return scored.select(
-        "response_id", "revision", "salary_usd", F.exp("log_prediction").alias("predicted_usd")
+        "response_id", "revision", "salary_usd", F.exp("bounded_log_prediction").alias("predicted_usd")
     )
 
 
@@ -146,7 +157,7 @@ def level_classifier_pipeline() -> Pipeline:
     assemble = VectorAssembler(inputCols=vecs + ["log_salary", "work_year_f"], outputCol="features")
     learner = LogisticRegression(
         featuresCol="features", labelCol="level_idx", weightCol="class_weight",
-        regParam=0.001, maxIter=200, family="multinomial",
+        regParam=0.001, maxIter=30, family="multinomial",
     )
     return Pipeline(stages=stages + [label, assemble, learner])
 
