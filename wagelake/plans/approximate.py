@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wagelake.operators.sketch import frequent_items_summary
 from wagelake.plans.salaries import clean_from_tables
+from wagelake.session import shared_dir
 
 # HyperLogLog++ target relative standard deviation (1%).
 DISTINCT_RSD = 0.01
@@ -75,6 +76,7 @@ def approx_frequent_titles(
     which includes all titles at `support` and none below
     support - 2/(capacity+1).
     """
+    shared_dir(spark)
     summary = frequent_items_summary(clean, "job_title", capacity).checkpoint(eager=True)
     n = summary.filter(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
     threshold = (support - 1.0 / (capacity + 1)) * n

@@ -2,33 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from wagelake.session import run_dir, shared_dir
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table `name` stored as `<tables_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by `spark.checkpoint.dir`.
-
-    Jobs that must write intermediate tables, checkpoints or catalog data put
-    them here, never on a machine-local disk, so work survives the loss of an
-    executor. The setting is read from the session and never invented here.
-    """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for checkpoints and work tables"
-        )
-    return value.rstrip("/")
-
-
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of `job` under the shared folder."""
-    return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+# The shared work folder and per-run folders live in `wagelake.session`.
+__all__ = ["read_table", "run_dir", "shared_dir"]

@@ -10,6 +10,7 @@ and adding it with `addPyFile`, once per session.
 from __future__ import annotations
 
 import os
+import tempfile
 from concurrent.futures import ThreadPoolExecutor
 import uuid
 import zipfile
@@ -19,6 +20,34 @@ from pyspark.sql import SparkSession
 _SHIPPED_FLAG = "spark.wagelake.pyfiles"
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster-wide folder named by `spark.checkpoint.dir`.
+
+    Jobs that write intermediate tables, checkpoints, models or catalog data
+    put them here, never on one machine's disk, so work survives the loss of
+    an executor. The setting is read from the session. Only when it is unset
+    and Spark runs in local mode (one machine, so its disk is shared by every
+    executor) is a fresh temporary folder named and set; on a cluster an
+    unset folder is an error.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a shared folder for checkpoints and work tables"
+            )
+        value = os.path.join(tempfile.mkdtemp(prefix="wagelake-"), "shared")
+        spark.conf.set("spark.checkpoint.dir", value)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
+    return value.rstrip("/")
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of `job` under the shared folder."""
+    return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
 def _local_path(uri: str) -> str | None:
     if uri.startswith("file://"):
         return uri[len("file://") :]
@@ -33,8 +62,7 @@ def ship_package(spark: SparkSession) -> None:
     """Add a zip of this package to the session's Python path on every executor."""
     if spark.conf.get(_SHIPPED_FLAG, "") == "true":
         return
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    local = _local_path(shared) if shared else None
+    local = _local_path(shared_dir(spark))
     if local is None:
         # Not a local folder: the package is expected on the executors already.
         spark.conf.set(_SHIPPED_FLAG, "true")
