@@ -29,6 +29,7 @@ PROFILES = [
     "salary_outliers_by_title",
     "distinct_titles_by_country",
     "salary_percent_rank",
+    "salary_by_title_and_level",
 ]
 
 

@@ -18,6 +18,8 @@ QUALITY = [
     "late_arrivals",
     "title_spelling_variants",
     "warehouse_width_violations",
+    "revision_field_changes",
+    "delivery_latency_by_sender",
 ]
 CURRENCY = ["usd_conversion_check", "salary_usd_at_submission"]
 

@@ -252,3 +252,16 @@ def distinct_titles_by_country_from_tables(spark: SparkSession, tables_dir: str)
 
 def salary_percent_rank_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return salary_percent_rank(clean_from_tables(spark, tables_dir))
+
+
+def salary_by_title_and_level(clean: DataFrame) -> DataFrame:
+    """Rows, mean and exact median USD salary per (job_title, experience_level)."""
+    return clean.groupBy("job_title", "experience_level").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("salary_usd").alias("average_salary_usd"),
+        F.percentile(F.col("salary_usd").cast("double"), F.lit(0.5)).alias("median_salary_usd"),
+    )
+
+
+def salary_by_title_and_level_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return salary_by_title_and_level(clean_from_tables(spark, tables_dir))

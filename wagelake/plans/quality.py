@@ -260,3 +260,69 @@ def warehouse_width_violations_from_tables(spark: SparkSession, tables_dir: str)
     return warehouse_width_violations(
         clean_from_tables(spark, tables_dir), read_table(spark, tables_dir, "warehouse_columns")
     )
+
+
+def revision_field_changes(lines: DataFrame) -> DataFrame:
+    """Per survey field: how many later revisions were compared with the previous
+    revision of the same response, and how many of them changed the field
+    (NULL-safe). Copies of a revision count once. The window runs per
+    response, whose revisions are few."""
+    distinct = lines.select("response_id", "revision", *SURVEY_FIELDS).dropDuplicates(["response_id", "revision"])
+    w = Window.partitionBy("response_id").orderBy("revision")
+    with_prev = distinct.select(
+        "response_id",
+        "revision",
+        F.lag("revision").over(w).alias("_prev_revision"),
+        *[F.col(f) for f in SURVEY_FIELDS],
+        *[F.lag(f).over(w).alias(f"_prev_{f}") for f in SURVEY_FIELDS],
+    ).filter(F.col("_prev_revision").isNotNull())
+    totals = with_prev.agg(
+        F.count(F.lit(1)).alias("revisions"),
+        *[F.count_if(~F.col(f).eqNullSafe(F.col(f"_prev_{f}"))).alias(f"{f}__changed") for f in SURVEY_FIELDS],
+    )
+    entries = [
+        F.struct(F.lit(f).alias("column_name"), F.col("revisions"), F.col(f"{f}__changed").alias("changed"))
+        for f in SURVEY_FIELDS
+    ]
+    return totals.select(F.explode(F.array(*entries)).alias("e")).select(
+        "e.column_name",
+        "e.revisions",
+        "e.changed",
+        (F.col("e.changed") / F.col("e.revisions")).alias("share"),
+    )
+
+
+def delivery_latency_by_sender(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per sender: files announced, deliveries, repeated deliveries, files announced
+    but never received, and the mean and largest delay in hours from the end
+    of a file's day to its first announcement."""
+    firsts = files.groupBy("source_file").agg(
+        F.min("delivered_at").alias("first_delivery"), F.count(F.lit(1)).alias("deliveries")
+    )
+    received = lines.select("source_file").distinct().withColumn("_received", F.lit(True))
+    day_end = F.date_add(file_date(), 1).cast("timestamp_ntz")
+    delay = (F.unix_micros(F.col("first_delivery").cast("timestamp")) - F.unix_micros(day_end.cast("timestamp"))) / F.lit(3.6e9)
+    per_file = firsts.join(received, "source_file", "left").select(
+        file_sender().alias("sender"),
+        "deliveries",
+        delay.alias("delay_hours"),
+        F.col("_received").isNull().alias("missing"),
+    )
+    return per_file.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("deliveries").cast("bigint").alias("deliveries"),
+        (F.sum("deliveries") - F.count(F.lit(1))).cast("bigint").alias("repeated_deliveries"),
+        F.count_if("missing").alias("missing_files"),
+        F.avg("delay_hours").alias("average_delay_hours"),
+        F.max("delay_hours").alias("max_delay_hours"),
+    )
+
+
+def revision_field_changes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revision_field_changes(read_table(spark, tables_dir, "salary_responses"))
+
+
+def delivery_latency_by_sender_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery_latency_by_sender(
+        read_table(spark, tables_dir, "response_files"), read_table(spark, tables_dir, "salary_responses")
+    )
