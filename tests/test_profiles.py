@@ -30,6 +30,7 @@ PROFILES = [
     "distinct_titles_by_country",
     "salary_percent_rank",
     "salary_by_title_and_level",
+    "salary_growth_by_title",
 ]
 
 

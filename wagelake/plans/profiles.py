@@ -265,3 +265,21 @@ def salary_by_title_and_level(clean: DataFrame) -> DataFrame:
 
 def salary_by_title_and_level_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return salary_by_title_and_level(clean_from_tables(spark, tables_dir))
+
+
+def salary_growth_by_title(clean: DataFrame) -> DataFrame:
+    """Per (job_title, work_year): rows, exact median USD salary and its percent
+    change from the title's latest earlier year present (NULL for its first year).
+
+    The window runs over the aggregated (title, year) rows, a handful per title.
+    """
+    yearly = clean.groupBy("job_title", "work_year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile(F.col("salary_usd").cast("double"), F.lit(0.5)).alias("median_salary_usd"),
+    )
+    previous = F.lag("median_salary_usd").over(Window.partitionBy("job_title").orderBy("work_year"))
+    return yearly.withColumn("change_pct", F.lit(100.0) * (F.col("median_salary_usd") / previous - F.lit(1.0)))
+
+
+def salary_growth_by_title_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return salary_growth_by_title(clean_from_tables(spark, tables_dir))
