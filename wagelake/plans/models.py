@@ -14,7 +14,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,7 +140,9 @@ def train_salary_model(train: DataFrame, path: str | None = None) -> PipelineMod
 
 def score_salaries(model: PipelineModel, clean: DataFrame) -> DataFrame:
     """Predicted USD salary for clean rows (the label column is not needed)."""
-    features = _categories(clean, SALARY_FEATURES).withColumns({"work_year_f": F.col("work_year").cast("double"), "log_salary": F.lit(0.0)})
+    features = _categories(clean, SALARY_FEATURES).withColumns(
+        {"work_year_f": F.col("work_year").cast("double"), "log_salary": F.lit(0.0)}
+    )
     scored = model.transform(features)
     return scored.select(
         "response_id", "revision", "salary_usd", F.exp("bounded_log_prediction").alias("predicted_usd")
@@ -188,10 +196,13 @@ def train_level_classifier(train: DataFrame, path: str | None = None) -> Pipelin
 
 def label_levels(model: PipelineModel, clean: DataFrame) -> DataFrame:
     """Predicted experience level for clean rows."""
-    labels = None
-    for stage in model.stages:
-        if getattr(stage, "getOutputCol", None) and stage.getOutputCol() == "level_idx":
-            labels = stage.labels
+    labels = next(
+        stage.labels
+        for stage in model.stages
+        if isinstance(stage, StringIndexerModel)
+        and stage.isSet("outputCol")
+        and stage.getOrDefault("outputCol") == "level_idx"
+    )
     scored = model.transform(_level_features(clean).withColumn("class_weight", F.lit(1.0)))
     names = F.array(*[F.lit(x) for x in labels])
     return scored.select(
