@@ -43,7 +43,7 @@ def usd_conversion_check(clean: DataFrame, rates: DataFrame, tolerance: float =
         "salary",
         "salary_usd",
         "expected_usd",
-        (F.col("salary_usd") / F.col("expected_usd") - F.lit(1.0)).alias("deviation"),
+        (F.try_divide(F.col("salary_usd"), F.col("expected_usd")) - F.lit(1.0)).alias("deviation"),
     )
 
 

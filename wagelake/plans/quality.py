@@ -288,7 +288,7 @@ def revision_field_changes(lines: DataFrame) -> DataFrame:
         "e.column_name",
         "e.revisions",
         "e.changed",
-        (F.col("e.changed") / F.col("e.revisions")).alias("share"),
+        F.try_divide(F.col("e.changed"), F.col("e.revisions")).alias("share"),
     )
 
 
