@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagelake.functions.parsing import unparsable_integer
-from wagelake.functions.text import is_padded
+from wagelake.functions.text import is_padded, utc_instant
 from wagelake.plans.inputs import read_table, run_dir
 from wagelake.plans.salaries import (
     NUMBER_FIELDS,
@@ -301,7 +301,8 @@ def delivery_latency_by_sender(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     received = lines.select("source_file").distinct().withColumn("_received", F.lit(True))
     day_end = F.date_add(file_date(), 1).cast("timestamp_ntz")
-    delay = (F.unix_micros(F.col("first_delivery").cast("timestamp")) - F.unix_micros(day_end.cast("timestamp"))) / F.lit(3.6e9)
+    # Both ends are zone-less; read them as UTC so the session time zone plays no part.
+    delay = (F.unix_micros(utc_instant("first_delivery")) - F.unix_micros(utc_instant(day_end))) / F.lit(3.6e9)
     per_file = firsts.join(received, "source_file", "left").select(
         file_sender().alias("sender"),
         "deliveries",
