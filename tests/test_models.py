@@ -120,3 +120,16 @@ def test_anomaly_scores_flag_unconverted_amounts(spark):
     scores = {r.response_id: r for r in models.salary_anomaly_scores(spark.createDataFrame(base, cols)).collect()}
     assert scores[99].flagged
     assert sum(r.flagged for r in scores.values()) == 1
+
+
+def test_distributed_two_way_fit_matches_local(spark, clean_medium):
+    from pyspark.sql import functions as F
+
+    from wagelake.operators.effects import two_way_fit
+
+    logged = clean_medium.select("job_title", "company_country", F.log("salary_usd").alias("y"))
+    local = {(r[0], r[1]): r.fitted for r in two_way_fit(logged, "job_title", "company_country", "y").collect()}
+    spread = {(r[0], r[1]): r.fitted
+              for r in two_way_fit(logged, "job_title", "company_country", "y", local_cells=0).collect()}
+    assert local.keys() == spread.keys()
+    assert max(abs(local[k] - spread[k]) for k in local) < 1e-9

@@ -3,9 +3,10 @@
 The fitted values depend on the data only through the cells (row key,
 column key) with their count and sum of y, so Spark reduces the rows to that
 cell table first (a partial aggregate; its size is the number of observed
-pairs, not rows). The normal equations are then solved by
-Jacobi-preconditioned conjugate gradients on the cell table with numpy,
-to a relative residual far below the precision the fitted values need.
+pairs, not rows) and writes it to the checkpoint folder. The normal
+equations are then solved by Jacobi-preconditioned conjugate gradients to a
+relative residual far below the precision the fitted values need: with
+numpy when the cell table is small, else as Spark jobs.
 The effects themselves are not unique (a constant can move between a and b),
 but the fitted values m + a + b are.
 """
@@ -16,6 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelake.session import shared_dir
+
 
 def solve_two_way(
     row_idx: np.ndarray, col_idx: np.ndarray, counts: np.ndarray, sums: np.ndarray, tol: float = 1e-13
@@ -58,23 +61,118 @@ def solve_two_way(
     return mean + x[:r][row_idx] + x[r:][col_idx]
 
 
-def two_way_fit(df: DataFrame, row_key: str, col_key: str, y: str) -> DataFrame:
-    """Per observed (row_key, col_key): rows and the least-squares fitted value of `y`."""
+# Largest cell table solved with numpy on the driver; larger ones are solved
+# with Spark jobs (see `_solve_with_spark`).
+LOCAL_CELLS = 1_000_000
+
+
+def two_way_fit(df: DataFrame, row_key: str, col_key: str, y: str, local_cells: int = LOCAL_CELLS) -> DataFrame:
+    """Per observed (row_key, col_key): rows and the least-squares fitted value of `y`.
+
+    Up to `local_cells` observed pairs the cell table is solved with numpy;
+    beyond that the solve runs as Spark jobs and only a vector indexed by the
+    smaller key side reaches the driver.
+    """
     spark = df.sparkSession
-    cells = (
-        df.groupBy(row_key, col_key)
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(y)).alias("total"))
-        .collect()
-    )
+    cells = df.groupBy(row_key, col_key).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(y)).alias("total"))
     schema = f"{row_key} string, {col_key} string, rows bigint, fitted double"
-    if not cells:
+    shared_dir(spark)
+    cells = cells.checkpoint(eager=True)
+    n_cells = cells.count()
+    if n_cells == 0:
         return spark.createDataFrame([], schema)
-    rows_keys = {k: i for i, k in enumerate(sorted({c[0] for c in cells}))}
-    cols_keys = {k: i for i, k in enumerate(sorted({c[1] for c in cells}))}
-    ri = np.array([rows_keys[c[0]] for c in cells])
-    ci = np.array([cols_keys[c[1]] for c in cells])
-    n = np.array([c[2] for c in cells], dtype=np.float64)
-    s = np.array([c[3] for c in cells], dtype=np.float64)
+    if n_cells > local_cells:
+        return _solve_with_spark(cells, row_key, col_key)
+    rows = cells.collect()
+    rows_keys = {k: i for i, k in enumerate(sorted({c[0] for c in rows}))}
+    cols_keys = {k: i for i, k in enumerate(sorted({c[1] for c in rows}))}
+    ri = np.array([rows_keys[c[0]] for c in rows])
+    ci = np.array([cols_keys[c[1]] for c in rows])
+    n = np.array([c[2] for c in rows], dtype=np.float64)
+    s = np.array([c[3] for c in rows], dtype=np.float64)
     fitted = solve_two_way(ri, ci, n, s)
-    out = [(c[0], c[1], int(c[2]), float(f)) for c, f in zip(cells, fitted)]
+    out = [(c[0], c[1], int(c[2]), float(f)) for c, f in zip(rows, fitted)]
     return spark.createDataFrame(out, schema)
+
+
+def _solve_with_spark(cells: DataFrame, row_key: str, col_key: str, tol: float = 1e-13) -> DataFrame:
+    """Exact fit of a large cell table with Spark jobs.
+
+    The key side with fewer values (say countries) is kept: the other side's
+    effects are eliminated (a_t = (s_t - sum_c n_tc b_c) / n_t), leaving a
+    small symmetric system M b = r over the kept side. Conjugate gradients
+    solve it; each product M b is one Spark job (an aggregate by the
+    eliminated key, joined back to the cells, aggregated by the kept key),
+    and b travels to the executors as a literal map.
+    """
+    n_rows = cells.select(row_key).distinct().count()
+    n_cols = cells.select(col_key).distinct().count()
+    keep, drop = (col_key, row_key) if n_cols <= n_rows else (row_key, col_key)
+    total_n, total_s = cells.agg(F.sum("rows"), F.sum("total")).first()
+    mean = float(total_s) / float(total_n)
+    centred = cells.withColumn("_ybar", F.col("total") / F.col("rows") - F.lit(mean))
+    dropped = centred.groupBy(drop).agg(
+        F.sum("rows").alias("_nd"), F.sum(F.col("rows") * F.col("_ybar")).alias("_sd")
+    )
+    base = centred.join(dropped, drop).checkpoint(eager=True)
+    stats = base.groupBy(keep).agg(
+        F.sum("rows").alias("_nk"),
+        F.sum(F.col("rows") * F.col("_ybar") - F.col("rows") * F.col("_sd") / F.col("_nd")).alias("_rhs"),
+        F.sum(F.col("rows") - F.col("rows") * F.col("rows") / F.col("_nd")).alias("_diag"),
+    ).collect()
+    keys = [r[keep] for r in stats]
+    index = {k: i for i, k in enumerate(keys)}
+    nk = np.array([r["_nk"] for r in stats], dtype=np.float64)
+    rhs = np.array([r["_rhs"] for r in stats], dtype=np.float64)
+    diag = np.array([r["_diag"] for r in stats], dtype=np.float64)
+    diag = np.where(diag > 0, diag, 1.0)
+
+    def as_map(v: np.ndarray):
+        return F.create_map(*[x for k, val in zip(keys, v) for x in (F.lit(k), F.lit(float(val)))])
+
+    def product(v: np.ndarray) -> np.ndarray:
+        vk = as_map(v)[F.col(keep)]
+        through = base.withColumn("_v", vk).groupBy(drop).agg(
+            (F.sum(F.col("rows") * F.col("_v")) / F.first("_nd")).alias("_u")
+        )
+        back = (
+            base.select(keep, drop, "rows")
+            .join(through, drop)
+            .groupBy(keep)
+            .agg(F.sum(F.col("rows") * F.col("_u")).alias("_w"))
+            .collect()
+        )
+        w = np.zeros(len(keys))
+        for r in back:
+            w[index[r[keep]]] = r["_w"]
+        return nk * v - w
+
+    b = np.zeros(len(keys))
+    res = rhs.copy()
+    z = res / diag
+    p = z.copy()
+    rz = res @ z
+    norm0 = np.sqrt(rhs @ rhs) or 1.0
+    for _ in range(10 * len(keys) + 100):
+        if np.sqrt(res @ res) <= tol * norm0:
+            break
+        q = product(p)
+        pq = p @ q
+        if pq <= 0:
+            break
+        alpha = rz / pq
+        b += alpha * p
+        res -= alpha * q
+        z = res / diag
+        rz_new = res @ z
+        p = z + (rz_new / rz) * p
+        rz = rz_new
+    bk = as_map(b)[F.col(keep)]
+    with_b = base.withColumn("_b", bk)
+    effects = with_b.groupBy(drop).agg(
+        ((F.first("_sd") - F.sum(F.col("rows") * F.col("_b"))) / F.first("_nd")).alias("_a")
+    )
+    return (
+        with_b.join(effects, drop)
+        .select(row_key, col_key, "rows", (F.lit(mean) + F.col("_a") + F.col("_b")).alias("fitted"))
+    )
