@@ -60,6 +60,7 @@ def test_stage_counts_never_increase(spark, tables_small):
 def test_as_of_join_edges(spark):
     from wagelake.operators.asof import latest_on_or_before
 
+    # Made-up rates and salary days covering before-first, exact, between, after-last and unknown keys.
     rates = spark.createDataFrame(
         [("EUR", "2024-01-02", 1.1), ("EUR", "2024-01-05", 1.2), ("GBP", "2024-01-03", 1.3)],
         "currency string, rate_date string, usd_per_unit double",
