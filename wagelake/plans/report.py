@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.functions.text import html_cell, html_escape
+from wagelake.functions.text import html_cell
 from wagelake.sources.catalog import qualified
 
 REPORT_TITLE = "Salary Report"
@@ -136,5 +136,3 @@ def html_result_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 
     return html_result_rows(average_salary_by_job_title(clean_from_tables(spark, tables_dir)))
 
-
-__all__ = ["Section", "heading", "html_escape", "html_report", "html_result_rows", "html_rows", "salary_report"]
