@@ -8,7 +8,8 @@
         --database salaries [--database-location s3://bucket/warehouse/salaries]
 
 `results-job` reads the delivered CSV files once and replaces the five result
-folders; `run` also publishes the five tables together and writes the HTML
+folders; `profiles-job` cleans stored lines once and writes every profile;
+`run` also publishes the five tables together and writes the HTML
 report and per-stage row counts next to the results.
 """
 
@@ -35,12 +36,21 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--database", required=True)
             p.add_argument("--database-location", default=None)
             p.add_argument("--title", default="Salary Report")
+    prof = sub.add_parser("profiles-job")
+    prof.add_argument("--lines", required=True, help="Parquet table of stored salary lines")
+    prof.add_argument("--output", required=True, help="folder for one Parquet folder per profile")
+    prof.add_argument("--as-of", type=int, default=None, help="last valid work year (default: this year)")
     args = parser.parse_args(argv)
 
     # Batch runs keep no web UI; use Spark's event log for stage and task times.
     spark = (
         SparkSession.builder.appName(f"wagelake {args.command}").config("spark.ui.enabled", "false").getOrCreate()
     )
+    if args.command == "profiles-job":
+        workflow.salary_profiles_job(spark, spark.read.parquet(args.lines), args.output, args.as_of).show(
+            50, truncate=False
+        )
+        return
     columns = spark.read.parquet(args.columns)
     if args.command == "results-job":
         written, counts = workflow.salary_results_job(
