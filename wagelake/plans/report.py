@@ -89,6 +89,21 @@ def html_report(spark: SparkSession, sections: Sequence[Section], title: str = R
     return out
 
 
+def html_document(report: DataFrame) -> DataFrame:
+    """One row, one column `value`: the report's html joined in position order.
+
+    A report has a title row plus one bounded row per section, so folding it
+    into one string is safe.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("position", "html")))
+    return report.agg(F.array_join(F.transform(parts, lambda x: x["html"]), "").alias("value"))
+
+
+def write_html_document(report: DataFrame, path: str) -> None:
+    """Write the report as a single HTML text file inside the folder `path`."""
+    html_document(report).coalesce(1).write.mode("overwrite").text(path)
+
+
 def salary_sections(results: dict[str, DataFrame], preview_rows: int = 10) -> list[Section]:
     """The five results in report order; the per-title averages shown as a short preview."""
     return [
