@@ -76,3 +76,11 @@ def test_as_of_join_edges(spark):
         1: (None, None), 2: ("2024-01-02", 1.1), 3: ("2024-01-02", 1.1), 4: ("2024-01-05", 1.2),
         5: ("2024-01-03", 1.3), 6: (None, None), 7: (None, None), 8: ("2024-01-02", 1.1),
     }
+
+
+def test_duplicates_tell_null_positions_apart(spark):
+    # Made-up lines: the first two differ only in where their NULL sits.
+    ddl = "response_id bigint, revision int, source_file string, a string, b string"
+    rows = [(1, 1, "f", None, "x"), (1, 1, "f", "x", None), (2, 1, "g", None, None), (2, 1, "g", None, None)]
+    got = sorted(map(tuple, quality.duplicate_response_lines(spark.createDataFrame(rows, ddl)).collect()))
+    assert got == [(2, 1, "g", 2)]

@@ -86,10 +86,24 @@ def malformed_cell_counts(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_response_lines(lines: DataFrame) -> DataFrame:
-    """Lines that occur more than once, equal in every column (NULLs equal)."""
-    cols = lines.columns
-    counted = lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.filter(F.col("copies") > 1).select("response_id", "revision", "source_file", "copies")
+    """Lines that occur more than once, equal in every column (NULLs equal).
+
+    Lines are grouped on their identifying columns, a 64-bit hash of all other
+    columns and the positions of their NULL cells, so the shuffle carries a few
+    narrow columns instead of the whole line; two different lines would have
+    to share ids, file, NULL positions and hash to be counted together.
+    """
+    keys = ["response_id", "revision", "source_file"]
+    rest = [c for c in lines.columns if c not in keys]
+    fingerprint = F.xxhash64(*[F.col(c) for c in rest]) if rest else F.lit(0)
+    # Hashing skips NULL cells, so the positions of NULLs are kept exactly as a bitmask.
+    nulls = F.lit(0).cast("bigint")
+    for i, c in enumerate(rest):
+        nulls = nulls + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
+    counted = lines.groupBy(*keys, fingerprint.alias("_line_hash"), nulls.alias("_null_cells")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    return counted.filter(F.col("copies") > 1).select(*keys, "copies")
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
