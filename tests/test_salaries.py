@@ -15,6 +15,7 @@ CORE = [
     ("max_salary", salaries.max_salary_from_tables),
     ("min_salary", salaries.min_salary_from_tables),
     ("top_salaries", salaries.top_salaries_from_tables),
+    ("job_title_preview", salaries.job_title_preview_from_tables),
 ]
 
 

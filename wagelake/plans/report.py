@@ -60,7 +60,8 @@ def render_section(section: Section, position: int) -> DataFrame:
     """One row (position, heading, rows, html) for a non-empty section, none otherwise."""
     df = section.frame
     if section.max_rows is not None:
-        df = df.limit(section.max_rows)
+        # The first rows in section order: a fused top-k, the same rows on every run.
+        df = df.orderBy(*section.order).limit(section.max_rows)
     keys = [c.alias(f"_k{i}") for i, c in enumerate(section.order)]
     rows = df.select(F.struct(*keys, html_row(df).alias("html")).alias("r"))
     folded = rows.agg(

@@ -228,8 +228,12 @@ def top_salaries(clean: DataFrame, k: int = 10) -> DataFrame:
 
 
 def job_title_preview(by_title: DataFrame, n: int = 10) -> DataFrame:
-    """The report's short preview: any n rows of the per-title averages."""
-    return preview(by_title, n)
+    """The report's short preview: n rows of the per-title averages.
+
+    Any n rows would do; taking the first titles in code-point order costs a
+    fused top-k and shows the same rows on every run.
+    """
+    return preview(by_title, n, order_by=["job_title"])
 
 
 RESULTS = {
