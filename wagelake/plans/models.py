@@ -165,7 +165,7 @@ def level_classifier_pipeline() -> Pipeline:
     assemble = VectorAssembler(inputCols=vecs + ["log_salary", "work_year_f"], outputCol="features")
     learner = LogisticRegression(
         featuresCol="features", labelCol="level_idx", weightCol="class_weight",
-        regParam=0.001, maxIter=30, family="multinomial",
+        regParam=0.001, maxIter=20, family="multinomial",
     )
     return Pipeline(stages=stages + [label, assemble, learner])
 
