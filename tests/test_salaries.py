@@ -27,3 +27,37 @@ def test_core_results_match_reference(spark, tables_medium, name, job):
 @pytest.mark.parametrize("name,job", CORE, ids=[n for n, _ in CORE])
 def test_core_results_on_odd_tables(spark, tables_odd, name, job):
     assert_matches(job(spark, tables_odd), tables_odd, reference_sql(name))
+
+
+def _line(title, level="SE", location="US", currency="USD"):
+    # Made-up delivered line with text cells as a sender writes them.
+    return (1, 1, "2024", level, "FT", title, "100", currency, "100", "US", "0", location, "M")
+
+
+LINE_DDL = (
+    "response_id bigint, revision int, work_year string, experience_level string, employment_type string, "
+    "job_title string, salary string, salary_currency string, salary_in_usd string, employee_residence string, "
+    "remote_ratio string, company_location string, company_size string"
+)
+
+
+def test_titles_are_lowercased_by_full_unicode_rules(spark):
+    titles = ["ΕΠΙΣΤΗΜΟΝΑΣ ΔΕΔΟΜΕΝΩΝ", "İş Zekâsı Analisti", "Straße Data Analyst", "ÉCOLE"]
+    df = spark.createDataFrame([_line(t) for t in titles], LINE_DDL)
+    got = [r.job_title for r in salaries.salaries_clean(salaries.type_salary_lines(df), 2025).collect()]
+    assert got == ["επιστημονας δεδομενων", "i̇ş zekâsı analisti", "straße data analyst", "école"]
+
+
+def test_only_plain_spaces_are_trimmed(spark):
+    rows = [_line(" Data Engineer\u00a0"), _line("\tData Engineer "), _line("Data  Engineer")]
+    df = spark.createDataFrame(rows, LINE_DDL)
+    got = [r.job_title for r in salaries.salaries_clean(salaries.type_salary_lines(df), 2025).collect()]
+    assert got == ["data engineer\u00a0", "\tdata engineer", "data  engineer"]
+
+
+def test_codes_are_case_sensitive_and_na_is_a_country(spark):
+    rows = [_line("a", level="se"), _line("b", location="NA"), _line("c", currency=None)]
+    df = spark.createDataFrame(rows, LINE_DDL)
+    got = [(r.job_title, r.company_country, r.salary_currency)
+           for r in salaries.salaries_clean(salaries.type_salary_lines(df), 2025).collect()]
+    assert got == [("b", "NA", "USD"), ("c", "US", "unknown")]
