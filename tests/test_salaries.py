@@ -45,7 +45,7 @@ def test_titles_are_lowercased_by_full_unicode_rules(spark):
     titles = ["ΕΠΙΣΤΗΜΟΝΑΣ ΔΕΔΟΜΕΝΩΝ", "İş Zekâsı Analisti", "Straße Data Analyst", "ÉCOLE"]
     df = spark.createDataFrame([_line(t) for t in titles], LINE_DDL)
     got = [r.job_title for r in salaries.salaries_clean(salaries.type_salary_lines(df), 2025).collect()]
-    assert got == ["επιστημονας δεδομενων", "i̇ş zekâsı analisti", "straße data analyst", "école"]
+    assert got == ["επιστημονας δεδομενων", "i\u0307ş zekâsı analisti", "straße data analyst", "école"]
 
 
 def test_only_plain_spaces_are_trimmed(spark):
