@@ -36,9 +36,15 @@ BANDS = 5
 HOLDOUT_MODULUS = 5
 # Training seed for learners that use one.
 SEED = 20250101
-# Anomaly scores: comparable responses share these attributes; scores above the
-# threshold are flagged (3.5 is the usual cut for the modified z-score).
-ANOMALY_GROUP = ["experience_level", "company_country"]
+# Anomaly scores: peer groups from most to least specific, the rows a peer group
+# needs, and the score above which a row is flagged (3.5 is the usual cut for
+# the modified z-score).
+ANOMALY_GROUPS = [
+    ["job_title", "experience_level", "company_country"],
+    ["experience_level", "company_country"],
+    ["experience_level"],
+]
+ANOMALY_MIN_ROWS = 20
 ANOMALY_THRESHOLD = 3.5
 # Median absolute deviation to standard deviation under a normal law.
 MAD_SCALE = 1.4826
@@ -222,32 +228,58 @@ def experience_level_classifier(clean: DataFrame, model_path: str | None = None)
 
 
 def salary_anomaly_scores(
-    clean: DataFrame, group: list[str] | None = None, threshold: float = ANOMALY_THRESHOLD
+    clean: DataFrame,
+    groups: list[list[str]] | None = None,
+    min_rows: int = ANOMALY_MIN_ROWS,
+    threshold: float = ANOMALY_THRESHOLD,
 ) -> DataFrame:
-    """Modified z-score of log salary within its group: |x - median| / (1.4826 MAD).
-
+    """Modified z-score of log salary against comparable responses.
+
+    Each row is compared with the most specific peer group of `groups` that
+    holds at least `min_rows` rows (by default title + level + employer
+    country, then level + employer country, then level: the employer country
+    moves pay the most, so every group but the last keeps it), falling back
+    to the last group. The score is |x - median| / (1.4826 MAD)
+    within that group, with a spread of at least 0.01 (about 1% of pay).
     Medians and MADs come from quantile sketches (partial aggregates), so a
-    group holding most rows costs no more than a small one. A group whose MAD
-    is below 0.01 (about 1% of pay) uses 0.01, so identical salaries do not
-    turn a tiny difference into a huge score. `expected_usd` is the group's
-    median salary; `flagged` marks scores above `threshold`.
+    group holding most rows costs no more than a small one. `expected_usd` is
+    the peer median, `peer_group` names the group used and `flagged` marks
+    scores above `threshold`.
     """
-    group = group or ANOMALY_GROUP
-    x = F.log(F.col("salary_usd"))
-    logged = clean.withColumn("_x", x)
-    medians = logged.groupBy(*group).agg(F.percentile_approx("_x", 0.5, 10000).alias("_median"))
-    with_median = logged.join(medians, group)
+    groups = groups or ANOMALY_GROUPS
+    logged = clean.withColumn("_x", F.log(F.col("salary_usd")))
+    chosen_level = None
+    for level, keys in enumerate(groups):
+        stats = logged.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias(f"_n{level}"),
+            F.percentile_approx("_x", 0.5, 10000).alias(f"_m{level}"),
+        )
+        logged = logged.join(stats, keys, "left")
+        fits = F.col(f"_n{level}") >= F.lit(min_rows)
+        chosen_level = F.when(fits, F.lit(level)) if chosen_level is None else chosen_level.when(fits, F.lit(level))
+    chosen_level = chosen_level.otherwise(F.lit(len(groups) - 1))
+    median = F.coalesce(*[F.when(chosen_level == i, F.col(f"_m{i}")) for i in range(len(groups))])
+    peer_name = F.element_at(F.array(*[F.lit("+".join(g)) for g in groups]), chosen_level + 1)
+    peer_key = F.concat_ws(
+        "\x1f",
+        chosen_level.cast("string"),
+        *[F.when(chosen_level == i, F.concat_ws("\x1f", *[F.col(k) for k in g])) for i, g in enumerate(groups)],
+    )
+    with_median = logged.withColumns({"_median": median, "_peer": peer_name, "_peer_key": peer_key})
     deviation = F.abs(F.col("_x") - F.col("_median"))
-    mads = with_median.groupBy(*group).agg(F.percentile_approx(deviation, 0.5, 10000).alias("_mad"))
-    scored = with_median.join(mads, group)
+    mads = with_median.groupBy("_peer_key").agg(F.percentile_approx(deviation, 0.5, 10000).alias("_mad"))
+    scored = with_median.join(mads, "_peer_key")
     spread = F.greatest(F.col("_mad"), F.lit(MIN_SPREAD))
     score = deviation / (F.lit(MAD_SCALE) * spread)
     return scored.select(
         "response_id",
         "revision",
-        *group,
+        "job_title",
+        "experience_level",
+        "company_country",
         "salary_usd",
         F.exp("_median").alias("expected_usd"),
+        F.col("_peer").alias("peer_group"),
         score.alias("anomaly_score"),
         (score > F.lit(threshold)).alias("flagged"),
     )
