@@ -133,3 +133,16 @@ def test_distributed_two_way_fit_matches_local(spark, clean_medium):
               for r in two_way_fit(logged, "job_title", "company_country", "y", local_cells=0).collect()}
     assert local.keys() == spread.keys()
     assert max(abs(local[k] - spread[k]) for k in local) < 1e-9
+
+
+def test_anomaly_peer_group_falls_back_when_small(spark):
+    # Made-up rows: 25 analysts and 3 architects in one level and country.
+    cols = "response_id long, revision int, work_year int, experience_level string, employment_type string, " \
+           "job_title string, salary long, salary_currency string, salary_usd long, employee_country string, " \
+           "company_country string, company_size string, work_mode string"
+    rows = [(i, 1, 2024, "SE", "FT", "analyst", 60000 + 10 * i, "USD", 60000 + 10 * i, "US", "US", "M", "OS")
+            for i in range(25)]
+    rows += [(100 + i, 1, 2024, "SE", "FT", "architect", 90000, "USD", 90000, "US", "US", "M", "OS") for i in range(3)]
+    got = {r.response_id: r.peer_group for r in models.salary_anomaly_scores(spark.createDataFrame(rows, cols)).collect()}
+    assert got[0] == "job_title+experience_level+company_country"
+    assert got[100] == "experience_level+company_country"
