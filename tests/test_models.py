@@ -146,3 +146,24 @@ def test_anomaly_peer_group_falls_back_when_small(spark):
     got = {r.response_id: r.peer_group for r in models.salary_anomaly_scores(spark.createDataFrame(rows, cols)).collect()}
     assert got[0] == "job_title+experience_level+company_country"
     assert got[100] == "experience_level+company_country"
+
+
+def test_kmeans_breaks_on_many_values_match_plain_dynamic_programming():
+    rng = np.random.default_rng(11)
+    x = np.unique(np.round(rng.lognormal(11, 0.7, 400), 0))
+    w = rng.integers(1, 4, len(x)).astype(float)
+    k = 5
+    cum = lambda a: np.concatenate([[0.0], np.cumsum(a)])
+    W, S1, S2 = cum(w), cum(w * x), cum(w * x * x)
+
+    def cost(a, b):
+        n = W[b + 1] - W[a]
+        s = S1[b + 1] - S1[a]
+        return S2[b + 1] - S2[a] - s * s / n
+
+    m = len(x)
+    d = np.array([cost(0, i) for i in range(m)])
+    for j in range(1, k):
+        d = np.array([min(d[t] + cost(t + 1, i) for t in range(j - 1, i)) if i >= j else np.inf for i in range(m)])
+    _, got = optimal_breaks(x, w, k)
+    assert math.isclose(got, d[m - 1], rel_tol=1e-7)

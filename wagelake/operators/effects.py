@@ -83,15 +83,17 @@ def two_way_fit(df: DataFrame, row_key: str, col_key: str, y: str, local_cells:
         return spark.createDataFrame([], schema)
     if n_cells > local_cells:
         return _solve_with_spark(cells, row_key, col_key)
-    rows = cells.collect()
-    rows_keys = {k: i for i, k in enumerate(sorted({c[0] for c in rows}))}
-    cols_keys = {k: i for i, k in enumerate(sorted({c[1] for c in rows}))}
-    ri = np.array([rows_keys[c[0]] for c in rows])
-    ci = np.array([cols_keys[c[1]] for c in rows])
-    n = np.array([c[2] for c in rows], dtype=np.float64)
-    s = np.array([c[3] for c in rows], dtype=np.float64)
+    table = cells.toArrow()
+    row_values = table.column(row_key).to_pylist()
+    col_values = table.column(col_key).to_pylist()
+    rows_keys = {k: i for i, k in enumerate(sorted(set(row_values)))}
+    cols_keys = {k: i for i, k in enumerate(sorted(set(col_values)))}
+    ri = np.array([rows_keys[k] for k in row_values])
+    ci = np.array([cols_keys[k] for k in col_values])
+    n = table.column("rows").to_numpy().astype(np.float64)
+    s = table.column("total").to_numpy().astype(np.float64)
     fitted = solve_two_way(ri, ci, n, s)
-    out = [(c[0], c[1], int(c[2]), float(f)) for c, f in zip(rows, fitted)]
+    out = [(a, b, int(c), float(f)) for a, b, c, f in zip(row_values, col_values, n, fitted)]
     return spark.createDataFrame(out, schema)
 
 

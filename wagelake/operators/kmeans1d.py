@@ -6,7 +6,8 @@ partition. Spark first reduces the rows to (value, count) per distinct value
 with a partial aggregate; only that summary, whose size is the number of
 distinct values rather than rows, reaches the solver. Each of the k layers
 of the program is solved by divide and conquer on the monotone split points
-(O(m log m) per layer for m distinct values), vectorised with numpy.
+(O(m log m) work per layer for m distinct values), one recursion depth per
+vectorised numpy step.
 """
 
 from __future__ import annotations
@@ -17,22 +18,40 @@ from pyspark.sql import functions as F
 
 
 def _layer(prev: np.ndarray, cost, m: int, first: int) -> tuple[np.ndarray, np.ndarray]:
-    """best[i] = min over t of prev[t] + cost(t+1, i), for i >= first; argmin in `arg`."""
+    """best[i] = min over t of prev[t] + cost(t+1, i), for i >= first; argmin in `arg`.
+
+    Divide and conquer on the monotone argmin, one recursion depth at a time:
+    every open range's middle point is evaluated against its candidate split
+    points in one vectorised step, so a layer costs O(m log m) work in
+    O(log m) numpy calls. Ties go to the smallest split point.
+    """
     best = np.full(m, np.inf)
     arg = np.full(m, -1, dtype=np.int64)
-    # Work list of (lo, hi, opt_lo, opt_hi) ranges of i with their split-point bounds.
-    stack = [(first, m - 1, first - 1, m - 2)]
-    while stack:
-        lo, hi, olo, ohi = stack.pop()
-        if lo > hi:
-            continue
+    lo = np.array([first], dtype=np.int64)
+    hi = np.array([m - 1], dtype=np.int64)
+    olo = np.array([first - 1], dtype=np.int64)
+    ohi = np.array([m - 2], dtype=np.int64)
+    while lo.size:
         mid = (lo + hi) // 2
-        ts = np.arange(olo, min(mid - 1, ohi) + 1)
-        vals = prev[ts] + cost(ts + 1, np.full(ts.shape, mid))
-        j = int(np.argmin(vals))
-        best[mid], arg[mid] = vals[j], ts[j]
-        stack.append((lo, mid - 1, olo, ts[j]))
-        stack.append((mid + 1, hi, ts[j], ohi))
+        stop = np.minimum(mid - 1, ohi)
+        lengths = stop - olo + 1
+        seg = np.repeat(np.arange(mid.size), lengths)
+        offsets = np.cumsum(lengths) - lengths
+        ts = olo[seg] + (np.arange(int(lengths.sum())) - offsets[seg])
+        vals = prev[ts] + cost(ts + 1, mid[seg])
+        seg_min = np.minimum.reduceat(vals, offsets)
+        hits = np.flatnonzero(vals == seg_min[seg])
+        first_hit = hits[np.searchsorted(seg[hits], np.arange(mid.size))]
+        opt = ts[first_hit]
+        best[mid], arg[mid] = seg_min, opt
+        left = lo <= mid - 1
+        right = mid + 1 <= hi
+        lo, hi, olo, ohi = (
+            np.concatenate([lo[left], (mid + 1)[right]]),
+            np.concatenate([(mid - 1)[left], hi[right]]),
+            np.concatenate([olo[left], opt[right]]),
+            np.concatenate([opt[left], ohi[right]]),
+        )
     return best, arg
 
 
@@ -72,16 +91,22 @@ def optimal_breaks(values: np.ndarray, weights: np.ndarray, k: int) -> tuple[lis
 def kmeans_bands(df: DataFrame, value: str, k: int = 5, transform: str = "log") -> DataFrame:
     """Split rows into k contiguous bands of `value` minimising the within-band sum
     of squares of log(value) (or of value itself with transform='none').
+    Rows with a NULL value are left out.
 
     Returns (band, lower, upper, rows, center) with band 1 the lowest; center is
     exp(mean of log value) on the log scale and the plain mean otherwise.
     """
     spark = df.sparkSession
-    summary = df.groupBy(F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n")).orderBy("v").collect()
-    if not summary:
+    # The summary travels as Arrow columns and is sorted on the driver.
+    present = df.filter(F.col(value).isNotNull())
+    summary = present.groupBy(F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    if summary.num_rows == 0:
         return spark.createDataFrame([], "band int, lower bigint, upper bigint, rows bigint, center double")
-    v = np.array([r.v for r in summary], dtype=np.float64)
-    n = np.array([r.n for r in summary], dtype=np.float64)
+    raw = summary.column("v").to_numpy()
+    order = np.argsort(raw, kind="stable")
+    values = raw[order]
+    v = values.astype(np.float64)
+    n = summary.column("n").to_numpy()[order].astype(np.float64)
     x = np.log(v) if transform == "log" else v
     starts, _ = optimal_breaks(x, n, k)
     bounds = starts + [len(v)]
@@ -91,5 +116,5 @@ def kmeans_bands(df: DataFrame, value: str, k: int = 5, transform: str = "log")
         cnt = n[lo:hi].sum()
         mean = float((n[lo:hi] * x[lo:hi]).sum() / cnt)
         center = float(np.exp(mean)) if transform == "log" else mean
-        rows.append((b + 1, int(summary[lo].v), int(summary[hi - 1].v), int(cnt), center))
+        rows.append((b + 1, int(values[lo]), int(values[hi - 1]), int(cnt), center))
     return spark.createDataFrame(rows, "band int, lower bigint, upper bigint, rows bigint, center double")
