@@ -1,10 +1,10 @@
 """Command line: run the salary workflow on a Spark cluster.
 
-    spark-submit --py-files wagelake.zip -m wagelake results-job \\
+    spark-submit --py-files wagelake.zip wagelake/__main__.py results-job \\
         --input s3://bucket/landing --output s3://bucket/results \\
         --columns s3://bucket/tables/warehouse_columns.parquet --as-of 2025
 
-    spark-submit ... -m wagelake run --input ... --output ... --columns ... \\
+    spark-submit ... wagelake/__main__.py run --input ... --output ... --columns ... \\
         --database salaries [--database-location s3://bucket/warehouse/salaries]
 
 `results-job` reads the delivered CSV files once and replaces the five result
