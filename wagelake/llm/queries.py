@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.llm import bpe, mixing, pseudonyms, sharding, simhash, toxicity, vectors
+from wagelake.llm import bpe, mixing, ngrams, passages, pseudonyms, sharding, simhash, toxicity, vectors
 
 TOXIC_FROM = 0.7
 
@@ -90,3 +90,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("toxicity.score") >= TOXIC_FROM).cast("int").alias("predicted"),
         "toxicity.spans",
     )
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of forty words or more that an earlier document holds too."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from four of five folds."""
+    held_out = F.coalesce(_fold(5) == 1, F.lit(False))
+    scored = ngrams.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
