@@ -37,6 +37,8 @@ FIRST, RARE, FREQUENT = 0, 1, 2  # predecessors: none, any rare word, frequent w
 END_WORD = 1  # the hash that stands for the end of a text
 # Words handled at a time, and per task that holds counts.
 CHUNK_WORDS, TASK_WORDS = 1_000_000, 4_000_000
+# What each task adds up for the texts of a chunk.
+SUMS = ["row", "n_tokens", "n_known", "base", "score"]
 # Steps per factor of two in which estimates are tallied for the weights.
 STEPS = 4
 
@@ -322,29 +324,32 @@ def score_texts(docs: DataFrame, is_training: Column, id_column: str = "doc_id",
                 + mix[before, 1] * word / max(vocabulary.tokens, 1)
                 + mix[before, 2] / (vocabulary.distinct + 1)
             )
-            values = (times, times * (word > 0), times * np.log10(word + 0.5), times * np.log10(chance))
+            values = (times, times * (word > 0.0), times * np.log10(word + 0.5), times * np.log10(chance))
             sums = [np.bincount(text, value, len(own)) for value in values]
             some = sums[0] > 0
-            kinds = [np.int64, np.int64, np.float64, np.float64]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own[some]), *(pa.array(s[some].astype(k)) for s, k in zip(sums, kinds))], names=["row", "n_tokens", "n_known", "base", "score"]
-            )
+            lists = [pa.array([column[some]], pa.list_(pa.from_numpy_dtype(column.dtype))) for column in (own, *sums)]
+            yield pa.RecordBatch.from_arrays([pa.array(own[:1]), *lists], names=["chunk", *SUMS])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        own, *sums = (table[name].combine_chunks().flatten().to_numpy() for name in SUMS)
+        texts, index = np.unique(own, return_inverse=True)
+        return pa.table([pa.array(texts), *(pa.array(np.bincount(index, column)) for column in sums)], names=SUMS)
 
     blocks = rows.select("row", "text").mapInArrow(text_blocks, "part int, texts boolean, block binary")
     blocks = blocks.unionByName(merged.select("part", F.lit(False).alias("texts"), "block"))
     scored = (
         blocks.repartition(parts, "part")
         .sortWithinPartitions("part", "texts")
-        .mapInArrow(scores, "row long, n_tokens long, n_known long, base double, score double")
-        .groupBy("row")
-        .agg(*[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "score")])
+        .mapInArrow(scores, "chunk long, row array<long>, " + ", ".join(f"{name} array<double>" for name in SUMS[1:]))
+        .groupBy("chunk")
+        .applyInArrow(add_up, "row long, " + ", ".join(f"{name} double" for name in SUMS[1:]))
     )
     each = float(np.log10(vocabulary.tokens + 0.5 * (vocabulary.distinct + 1)))
     has_model = F.lit(vocabulary.tokens > 0)
     return rows.select("row", "id").join(scored, "row").select(
         F.col("id").alias(id_column),
-        "n_tokens",
-        "n_known",
+        F.col("n_tokens").cast("long").alias("n_tokens"),
+        F.col("n_known").cast("long").alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * each).alias("base_score"),
         F.when(has_model, F.col("score")).otherwise(0.0).alias("score"),
