@@ -28,7 +28,7 @@ WINDOW_CHARS = 64
 # Consecutive equal tokens that count as agreement.
 AGREEING_TOKENS = 3
 # Distinct runs whose tokens a task remembers; beyond that it starts afresh.
-REMEMBERED_RUNS = 400_000
+REMEMBERED_RUNS = 200_000
 
 Token = tuple[int, int, int]  # id, first character, end
 
@@ -127,7 +127,7 @@ def encode_runs(tokenizer, runs: list[str]) -> list[bytes]:
     return [np.array(ids[run], "<i4").tobytes() for run in runs]
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+def _encode_batches(batches: Iterator[pa.RecordBatch], definition: str, decoded: str | None) -> Iterator[pa.RecordBatch]:
     tokenizer = load_tokenizer(definition)
     known: dict[str, bytes] = {}
     for batch in batches:
@@ -141,50 +141,61 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], definition: str) -> Itera
             packed = [b"".join(map(known.__getitem__, text)) for text in texts]
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)])
             values = pa.array(np.frombuffer(b"".join(packed), "<i4"))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)],
-                names=[batch.schema.names[0], "ids"],
-            )
-
-
-def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+            columns = {batch.schema.names[0]: part.column(0), "ids": ids}
+            if decoded:
+                columns[decoded] = decode_arrays(ids, definition)
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def encode_texts(
+    docs: DataFrame,
+    tokenizer_file: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    decoded: str | None = None,
+) -> DataFrame:
     """Token ids of every text: the id column and `ids` (array of int).
 
     One row per input row, without special tokens, truncation or padding.
-    Null, empty and blank texts have no tokens.
+    Null, empty and blank texts have no tokens. `decoded` names a third column
+    for the text that the ids decode to.
     """
     ship_package(docs.sparkSession)
     definition = read_definition(tokenizer_file)
     narrow = docs.select(F.col(id_column), F.col(text_column))
-    kind = narrow.schema[0].dataType.simpleString()
-    return narrow.mapInArrow(lambda batches: _encode_batches(batches, definition), f"`{id_column}` {kind}, ids array<int>")
+    schema = f"`{id_column}` {narrow.schema[0].dataType.simpleString()}, ids array<int>"
+    schema += f", `{decoded}` string" if decoded else ""
+    return narrow.mapInArrow(lambda batches: _encode_batches(batches, definition, decoded), schema)
 
 
-def decoded_column(ids: str, tokenizer_file: str):
-    """Column expression: text of an array of token ids, special tokens included.
+def decode_arrays(arrays: pa.ListArray, definition: str) -> pa.Array:
+    """Texts of arrays of token ids, special tokens included.
 
-    For tokenizers without a decoder of their own, whose text is the tokens
-    joined by a space. A null array gives null, an empty one the empty text.
+    A tokenizer without a decoder of its own joins its tokens by a space.
     """
+    tokenizer = load_tokenizer(definition)
+    if tokenizer.decoder is not None:
+        ids = arrays.to_pylist()
+        return pa.array([None if a is None else tokenizer.decode(a, skip_special_tokens=False) for a in ids], pa.string())
+    tokens, ends = _token_texts(definition), arrays.offsets.to_pylist()
+    values, valid = arrays.values.to_numpy(zero_copy_only=False), arrays.is_valid().to_pylist()
+    return pa.array(
+        [
+            " ".join(map(tokens.__getitem__, values[a:b].tolist())) if there else None
+            for a, b, there in zip(ends, ends[1:], valid)
+        ],
+        pa.string(),
+    )
+
+
+def decoded_column(ids: str, tokenizer_file: str):
+    """Column expression: text of an array of token ids (null for a null array)."""
     definition = read_definition(tokenizer_file)
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(definition)
-        if tokenizer.decoder is not None:
-            return pa.array(
-                [None if a is None else tokenizer.decode(a, skip_special_tokens=False) for a in arrays.to_pylist()],
-                pa.string(),
-            )
-        tokens = _token_texts(definition)
-        ends, values = arrays.offsets.to_pylist(), arrays.values.to_numpy(zero_copy_only=False)
-        return pa.array(
-            [
-                " ".join(map(tokens.__getitem__, values[a:b].tolist())) if valid else None
-                for a, b, valid in zip(ends, ends[1:], arrays.is_valid().to_pylist())
-            ],
-            pa.string(),
-        )
+        return decode_arrays(arrays, definition)
 
     return decode(F.col(ids))
 

@@ -68,8 +68,7 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    encoded = bpe.encode_texts(_table(spark, folder, "documents"), tokenizer_file())
-    return encoded.select("doc_id", "ids", bpe.decoded_column("ids", tokenizer_file()).alias("decoded")).select(
+    return bpe.encode_texts(_table(spark, folder, "documents"), tokenizer_file(), decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
