@@ -41,8 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    encoded = bpe.encode_texts(docs, tokenizer_file())
-    return encoded.withColumn("decoded", bpe.decoded_column("ids", tokenizer_file()))
+    return bpe.encode_texts(docs, tokenizer_file(), decoded="decoded")
 
 
 STAGES = [
