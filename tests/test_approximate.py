@@ -91,17 +91,3 @@ def test_frequent_titles(spark, tables_medium, clean_rows):
             assert t not in got
     for t, e in got.items():
         assert abs(e - counts[t]) <= 0.001 * n
-
-
-def test_frequent_items_summary_with_tiny_capacity(spark):
-    # Capacity 2 forces many folds; estimates stay within n / 3 below the truth.
-    from wagelake.operators.sketch import frequent_items_summary
-
-    items = ["a"] * 50 + ["b"] * 30 + [chr(ord("c") + i % 20) for i in range(60)]
-    df = spark.createDataFrame([(x,) for x in items], "t string").repartition(4)
-    summary = {r.item: r["count"] for r in frequent_items_summary(df, "t", capacity=2).collect() if not r.is_total}
-    truth = Counter(items)
-    n = len(items)
-    for item, est in summary.items():
-        assert truth[item] - n / 3 <= est <= truth[item]
-    assert "a" in summary

@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from wagelake.operators.effects import solve_two_way
+from wagelake.operators.effects import two_way_fit
 from wagelake.operators.kmeans1d import optimal_breaks
 from wagelake.plans import models, salaries
 
@@ -41,7 +41,7 @@ def test_kmeans_with_fewer_values_than_bands():
     assert starts == [0, 1] and cost == 0.0
 
 
-def test_two_way_fit_matches_dummy_least_squares():
+def test_two_way_fit_matches_dummy_least_squares(spark):
     rng = np.random.default_rng(3)
     rows = []
     for _ in range(400):
@@ -49,22 +49,16 @@ def test_two_way_fit_matches_dummy_least_squares():
         if (t, c) in {(0, 4), (8, 0)}:
             continue
         rows.append((t, c, 10 + 0.3 * t - 0.2 * c + rng.normal(0, 0.1)))
-    cells = defaultdict(lambda: [0, 0.0])
-    for t, c, y in rows:
-        cells[(t, c)][0] += 1
-        cells[(t, c)][1] += y
-    keys = sorted(cells)
-    fitted = solve_two_way(
-        np.array([k[0] for k in keys]), np.array([k[1] for k in keys]),
-        np.array([cells[k][0] for k in keys], float), np.array([cells[k][1] for k in keys], float),
-    )
+    table = spark.createDataFrame([(t, c, float(y)) for t, c, y in rows], "t int, c int, y double")
+    fitted = {(r.t, r.c): r.fitted for r in two_way_fit(table, "t", "c", "y").collect()}
+    assert fitted.keys() == {(t, c) for t, c, _ in rows}
     design = np.zeros((len(rows), 1 + 9 + 5))
     for i, (t, c, _) in enumerate(rows):
         design[i, 0] = 1
         design[i, 1 + t] = 1
         design[i, 10 + c] = 1
     beta, *_ = np.linalg.lstsq(design, np.array([y for *_, y in rows]), rcond=None)
-    for k, f in zip(keys, fitted):
+    for k, f in fitted.items():
         exact = beta[0] + beta[1 + k[0]] + beta[10 + k[1]]
         assert abs(f - exact) <= 1e-9 * abs(exact)
 
@@ -122,19 +116,6 @@ def test_anomaly_scores_flag_unconverted_amounts(spark):
     assert sum(r.flagged for r in scores.values()) == 1
 
 
-def test_distributed_two_way_fit_matches_local(spark, clean_medium):
-    from pyspark.sql import functions as F
-
-    from wagelake.operators.effects import two_way_fit
-
-    logged = clean_medium.select("job_title", "company_country", F.log("salary_usd").alias("y"))
-    local = {(r[0], r[1]): r.fitted for r in two_way_fit(logged, "job_title", "company_country", "y").collect()}
-    spread = {(r[0], r[1]): r.fitted
-              for r in two_way_fit(logged, "job_title", "company_country", "y", local_cells=0).collect()}
-    assert local.keys() == spread.keys()
-    assert max(abs(local[k] - spread[k]) for k in local) < 1e-9
-
-
 def test_anomaly_peer_group_falls_back_when_small(spark):
     # Made-up rows: 25 analysts and 3 architects in one level and country.
     cols = "response_id long, revision int, work_year int, experience_level string, employment_type string, " \

@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--output", required=True, help="folder for the five result folders")
         p.add_argument("--columns", required=True, help="Parquet table of the warehouse column definitions")
         p.add_argument("--as-of", type=int, default=None, help="last valid work year (default: this year)")
+        p.add_argument("--single-line", action="store_true", help="no cell holds a line break: split large files")
         if name == "run":
             p.add_argument("--database", required=True)
             p.add_argument("--database-location", default=None)
@@ -54,14 +55,14 @@ def main(argv: list[str] | None = None) -> None:
     columns = spark.read.parquet(args.columns)
     if args.command == "results-job":
         written, counts = workflow.salary_results_job(
-            spark, args.input, args.output, definitions_from(columns), args.as_of
+            spark, args.input, args.output, definitions_from(columns), args.as_of, not args.single_line
         )
         written.show(truncate=False)
         counts.show(truncate=False)
     else:
         published = workflow.salary_etl_run(
             spark, args.input, args.output, args.database, columns, args.as_of,
-            database_location=args.database_location, title=args.title,
+            database_location=args.database_location, title=args.title, multi_line=not args.single_line,
         )
         published.show(truncate=False)
 

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 # Characters stripped around a number cell before it is parsed.
 NUMBER_PADDING = " \t\r\n"
-# An optional sign and at least one ASCII digit, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def _stripped(col: Column | str) -> Column:
@@ -25,7 +23,9 @@ def _stripped(col: Column | str) -> Column:
 
 
 def _edges_above_space(s: Column) -> Column:
-    return (F.substring(s, 1, 1) > F.lit(" ")) & (F.substring(s, -1, 1) > F.lit(" "))
+    """No space or control character (up to U+0020, or U+007F) at either end."""
+    first, last = F.substring(s, 1, 1), F.substring(s, -1, 1)
+    return (first > " ") & (last > " ") & (first != "\x7f") & (last != "\x7f")
 
 
 def strict_integer(col: Column | str, dtype: str = "int") -> Column:

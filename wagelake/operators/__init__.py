@@ -9,8 +9,7 @@ reshape    recode, drop_columns, rename_columns, project
 summarize  group_mean, group_stats, top_k, row_with_max, row_with_min, preview,
            exact_quantiles, top_distinct_per_group, rank_by_average
 ranking    smaller_counts, percent_rank_within (skew-safe rank statistics)
-sketch     frequent_items_summary (mergeable Misra-Gries counters)
 asof       latest_on_or_before (as-of join through daily validity rows)
 kmeans1d   optimal_breaks, kmeans_bands (exact one-dimensional k-means)
-effects    two_way_fit, solve_two_way (additive two-way least squares)
+effects    two_way_fit (additive two-way least squares)
 """

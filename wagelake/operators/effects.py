@@ -4,9 +4,9 @@ The fitted values depend on the data only through the cells (row key,
 column key) with their count and sum of y, so Spark reduces the rows to that
 cell table first (a partial aggregate; its size is the number of observed
 pairs, not rows) and writes it to the checkpoint folder. The normal
-equations are then solved by Jacobi-preconditioned conjugate gradients to a
-relative residual far below the precision the fitted values need: with
-numpy when the cell table is small, else as Spark jobs.
+equations are then solved by Jacobi-preconditioned conjugate gradients, as
+Spark jobs, to a relative residual far below the precision the fitted values
+need.
 The effects themselves are not unique (a constant can move between a and b),
 but the fitted values m + a + b are.
 """
@@ -20,92 +20,29 @@ from pyspark.sql import functions as F
 from wagelake.session import shared_dir
 
 
-def solve_two_way(
-    row_idx: np.ndarray, col_idx: np.ndarray, counts: np.ndarray, sums: np.ndarray, tol: float = 1e-13
-) -> np.ndarray:
-    """Fitted value per cell of the least-squares two-way additive model."""
-    r = int(row_idx.max()) + 1
-    c = int(col_idx.max()) + 1
-    mean = sums.sum() / counts.sum()
-    ybar = sums / counts - mean  # centred cell means; weights are the counts
-
-    def normal(v: np.ndarray) -> np.ndarray:
-        a, b = v[:r], v[r:]
-        fitted = a[row_idx] + b[col_idx]
-        wf = counts * fitted
-        return np.concatenate([np.bincount(row_idx, wf, r), np.bincount(col_idx, wf, c)])
-
-    wy = counts * ybar
-    rhs = np.concatenate([np.bincount(row_idx, wy, r), np.bincount(col_idx, wy, c)])
-    diag = np.concatenate([np.bincount(row_idx, counts, r), np.bincount(col_idx, counts, c)])
-    x = np.zeros(r + c)
-    res = rhs - normal(x)
-    z = res / diag
-    p = z.copy()
-    rz = res @ z
-    norm0 = np.sqrt(rhs @ rhs) or 1.0
-    for _ in range(10 * (r + c) + 100):
-        if np.sqrt(res @ res) <= tol * norm0:
-            break
-        q = normal(p)
-        pq = p @ q
-        if pq <= 0:
-            break
-        alpha = rz / pq
-        x += alpha * p
-        res -= alpha * q
-        z = res / diag
-        rz_new = res @ z
-        p = z + (rz_new / rz) * p
-        rz = rz_new
-    return mean + x[:r][row_idx] + x[r:][col_idx]
-
-
-# Largest cell table solved with numpy on the driver; larger ones are solved
-# with Spark jobs (see `_solve_with_spark`).
-LOCAL_CELLS = 1_000_000
-
-
-def two_way_fit(df: DataFrame, row_key: str, col_key: str, y: str, local_cells: int = LOCAL_CELLS) -> DataFrame:
+def two_way_fit(df: DataFrame, row_key: str, col_key: str, y: str) -> DataFrame:
     """Per observed (row_key, col_key): rows and the least-squares fitted value of `y`.
 
-    Up to `local_cells` observed pairs the cell table is solved with numpy;
-    beyond that the solve runs as Spark jobs and only a vector indexed by the
-    smaller key side reaches the driver.
+    An empty table gives no rows. Raises when the solution has not converged.
     """
     spark = df.sparkSession
     cells = df.groupBy(row_key, col_key).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(y)).alias("total"))
-    schema = f"{row_key} string, {col_key} string, rows bigint, fitted double"
     shared_dir(spark)
     cells = cells.checkpoint(eager=True)
-    n_cells = cells.count()
-    if n_cells == 0:
-        return spark.createDataFrame([], schema)
-    if n_cells > local_cells:
-        return _solve_with_spark(cells, row_key, col_key)
-    table = cells.toArrow()
-    row_values = table.column(row_key).to_pylist()
-    col_values = table.column(col_key).to_pylist()
-    rows_keys = {k: i for i, k in enumerate(sorted(set(row_values)))}
-    cols_keys = {k: i for i, k in enumerate(sorted(set(col_values)))}
-    ri = np.array([rows_keys[k] for k in row_values])
-    ci = np.array([cols_keys[k] for k in col_values])
-    n = table.column("rows").to_numpy().astype(np.float64)
-    s = table.column("total").to_numpy().astype(np.float64)
-    fitted = solve_two_way(ri, ci, n, s)
-    out = [(a, b, int(c), float(f)) for a, b, c, f in zip(row_values, col_values, n, fitted)]
-    return spark.createDataFrame(out, schema)
+    if cells.isEmpty():
+        return cells.select(row_key, col_key, "rows", F.col("total").cast("double").alias("fitted"))
+    return _solve_with_spark(cells, row_key, col_key)
 
 
 def _solve_with_spark(cells: DataFrame, row_key: str, col_key: str, tol: float = 1e-13) -> DataFrame:
-    """Exact fit of a large cell table with Spark jobs.
+    """Exact fit of a cell table with Spark jobs.
 
     The key side with fewer values (say countries) is kept: the other side's
     effects are eliminated (a_t = (s_t - sum_c n_tc b_c) / n_t), leaving a
     small symmetric system M b = r over the kept side. Conjugate gradients
     solve it; each product M b is one Spark job (an aggregate by the
     eliminated key, joined back to the cells, aggregated by the kept key),
-    and b travels to the executors as a literal map.
+    and b is joined to the cells as a table.
     """
     n_rows = cells.select(row_key).distinct().count()
     n_cols = cells.select(col_key).distinct().count()
@@ -129,12 +66,14 @@ def _solve_with_spark(cells: DataFrame, row_key: str, col_key: str, tol: float =
     diag = np.array([r["_diag"] for r in stats], dtype=np.float64)
     diag = np.where(diag > 0, diag, 1.0)
 
-    def as_map(v: np.ndarray):
-        return F.create_map(*[x for k, val in zip(keys, v) for x in (F.lit(k), F.lit(float(val)))])
+    kept = cells.schema[keep].dataType.simpleString()
+
+    def with_vector(v: np.ndarray, name: str) -> DataFrame:
+        vector = cells.sparkSession.createDataFrame(list(zip(keys, map(float, v))), f"`{keep}` {kept}, {name} double")
+        return base.join(vector, keep)
 
     def product(v: np.ndarray) -> np.ndarray:
-        vk = as_map(v)[F.col(keep)]
-        through = base.withColumn("_v", vk).groupBy(drop).agg(
+        through = with_vector(v, "_v").groupBy(drop).agg(
             (F.sum(F.col("rows") * F.col("_v")) / F.first("_nd")).alias("_u")
         )
         back = (
@@ -169,8 +108,9 @@ def _solve_with_spark(cells: DataFrame, row_key: str, col_key: str, tol: float =
         rz_new = res @ z
         p = z + (rz_new / rz) * p
         rz = rz_new
-    bk = as_map(b)[F.col(keep)]
-    with_b = base.withColumn("_b", bk)
+    if np.sqrt(res @ res) > 1e-10 * norm0:
+        raise RuntimeError(f"the fit has not converged: relative residual {np.sqrt(res @ res) / norm0:.1e}")
+    with_b = with_vector(b, "_b")
     effects = with_b.groupBy(drop).agg(
         ((F.first("_sd") - F.sum(F.col("rows") * F.col("_b"))) / F.first("_nd")).alias("_a")
     )

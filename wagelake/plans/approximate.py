@@ -4,7 +4,7 @@
 * medians and deciles: Greenwald-Khanna sketches (`percentile_approx`), whose
   rank error is at most n / accuracy;
 * a 10% Bernoulli sample for cheap averages;
-* frequent titles: merged Misra-Gries counters (see `operators.sketch`).
+* frequent titles: a mergeable frequent-items sketch (`approx_top_k`).
 """
 
 from __future__ import annotations
@@ -12,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.operators.sketch import frequent_items_summary
 from wagelake.plans.salaries import clean_from_tables
-from wagelake.session import shared_dir
 
 # HyperLogLog++ target relative standard deviation (1%).
 DISTINCT_RSD = 0.01
@@ -23,9 +21,9 @@ QUANTILE_ACCURACY = 10_000
 # Sampling parameters of the sampled averages.
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 20250101
-# Frequent titles: support threshold, and counters per task (error <= n / 2000).
+# Frequent titles: support threshold, and counters per task.
 FREQUENT_SUPPORT = 0.01
-FREQUENT_CAPACITY = 1999
+FREQUENT_TRACKED = 10_000
 
 
 def approx_distinct_titles_by_country(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -63,24 +61,17 @@ def sampled_average_by_experience(
 
 
 def approx_frequent_titles(
-    spark: SparkSession,
-    clean: DataFrame,
-    support: float = FREQUENT_SUPPORT,
-    capacity: int = FREQUENT_CAPACITY,
+    spark: SparkSession, clean: DataFrame, support: float = FREQUENT_SUPPORT, tracked: int = FREQUENT_TRACKED
 ) -> DataFrame:
-    """Titles holding at least `support` of the rows, with counts at most n/(capacity+1) low.
+    """Titles holding at least `support` of the rows, with approximate counts.
 
-    The counters are written to the shared checkpoint folder once, so the
-    input is read in one pass; the threshold then applies to the summary.
-    Listed: every title whose estimate reaches (support - 1/(capacity+1)) n,
-    which includes all titles at `support` and none below
-    support - 2/(capacity+1).
+    One pass with a sketch of `tracked` counters per task; at most 1 / `support`
+    titles can qualify, so asking for a few more loses none.
     """
-    shared_dir(spark)
-    summary = frequent_items_summary(clean, "job_title", capacity).checkpoint(eager=True)
-    n = summary.filter(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
-    threshold = (support - 1.0 / (capacity + 1)) * n
-    return summary.filter(~F.col("is_total") & (F.col("count") >= F.lit(threshold))).select(
+    most = int(1 / support * 1.2)
+    summary = clean.agg(F.count("job_title").alias("n"), F.expr(f"approx_top_k(job_title, {most}, {tracked})").alias("top"))
+    titles = summary.select("n", F.inline("top"))
+    return titles.where(F.col("count") >= F.col("n") * support).select(
         F.col("item").alias("job_title"), F.col("count").cast("bigint").alias("estimated_rows")
     )
 

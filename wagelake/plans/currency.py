@@ -16,8 +16,7 @@ CONVERSION_TOLERANCE = 0.10
 def yearly_rates(rates: DataFrame) -> DataFrame:
     """Mean published rate per (currency, calendar year), NULL quotes ignored.
 
-    Its size is bounded by currencies x years of the rate table, so it is
-    broadcast to the salary rows.
+    Its size is bounded by currencies x years of the rate table.
     """
     return (
         rates.filter(F.col("usd_per_unit").isNotNull())
@@ -28,7 +27,7 @@ def yearly_rates(rates: DataFrame) -> DataFrame:
 
 def usd_conversion_check(clean: DataFrame, rates: DataFrame, tolerance: float = CONVERSION_TOLERANCE) -> DataFrame:
     """Clean rows whose USD amount is more than `tolerance` away from salary x yearly rate."""
-    yr = F.broadcast(yearly_rates(rates))
+    yr = yearly_rates(rates)
     joined = clean.join(
         yr, (clean.salary_currency == yr.currency) & (clean.work_year == yr.rate_year), "inner"
     )

@@ -138,7 +138,11 @@ def salary_report(spark: SparkSession, database: str | None, title: str = REPORT
         "min_salary",
         "top_salaries",
     ]
-    results = {n: spark.table(qualified(database, n)) for n in names}
+    return results_report(spark, {n: spark.table(qualified(database, n)) for n in names}, title)
+
+
+def results_report(spark: SparkSession, results: dict[str, DataFrame], title: str = REPORT_TITLE) -> DataFrame:
+    """The report over the five results, by name."""
     return html_report(spark, salary_sections(results), title)
 
 
