@@ -28,7 +28,9 @@ WINDOW_CHARS = 64
 # Consecutive equal tokens that count as agreement.
 AGREEING_TOKENS = 3
 # Distinct runs whose tokens a task remembers; beyond that it starts afresh.
-REMEMBERED_RUNS = 200_000
+REMEMBERED_RUNS = 100_000
+# Runs encoded in one call; the library's results are large.
+RUNS_AT_ONCE = 2048
 
 Token = tuple[int, int, int]  # id, first character, end
 
@@ -137,7 +139,9 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], definition: str, decoded:
             if len(known) > REMEMBERED_RUNS:
                 known.clear()
             new = list({run for text in texts for run in text}.difference(known))
-            known.update(zip(new, encode_runs(tokenizer, new)))
+            for first in range(0, len(new), RUNS_AT_ONCE):
+                runs = new[first : first + RUNS_AT_ONCE]
+                known.update(zip(runs, encode_runs(tokenizer, runs)))
             packed = [b"".join(map(known.__getitem__, text)) for text in texts]
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)])
             values = pa.array(np.frombuffer(b"".join(packed), "<i4"))
