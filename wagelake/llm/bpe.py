@@ -28,7 +28,7 @@ WINDOW_CHARS = 64
 # Consecutive equal tokens that count as agreement.
 AGREEING_TOKENS = 3
 # Distinct runs whose tokens a task remembers; beyond that it starts afresh.
-REMEMBERED_RUNS = 100_000
+REMEMBERED_RUNS = 300_000
 # Runs encoded in one call; the library's results are large.
 RUNS_AT_ONCE = 2048
 

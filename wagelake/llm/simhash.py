@@ -29,7 +29,7 @@ HASH_SEED = 42
 # cut into tiles of two such pieces.
 TILE = 2048
 # Links found before they are reduced to a spanning set.
-LINK_BUFFER = 1 << 20
+LINK_BUFFER = 1 << 18
 
 
 def text_fingerprint(text: bytes | None, shingle_words: int) -> int:
