@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from wagelake.operators.effects import two_way_fit
-from wagelake.operators.kmeans1d import optimal_breaks
+from wagelake.operators.kmeans1d import kmeans_bands, optimal_breaks
 from wagelake.plans import models, salaries
 
 
@@ -148,3 +148,22 @@ def test_kmeans_breaks_on_many_values_match_plain_dynamic_programming():
         d = np.array([min(d[t] + cost(t + 1, i) for t in range(j - 1, i)) if i >= j else np.inf for i in range(m)])
     _, got = optimal_breaks(x, w, k)
     assert math.isclose(got, d[m - 1], rel_tol=1e-7)
+
+
+@pytest.mark.parametrize("distinct, bins", [(3, 8), (40, 4), (3000, 16), (3000, 4096)])
+def test_kmeans_bands_stay_within_a_thousandth_of_the_optimum(spark, distinct, bins):
+    rng = np.random.default_rng(distinct)
+    values = np.unique(np.round(rng.lognormal(11, 0.7, distinct)).astype(int))
+    counts = rng.integers(1, 4, len(values))
+    counts[len(values) // 2] = 500
+    rows = [(int(v),) for v, n in zip(values, counts) for _ in range(n)] + [(None,)]
+    bands = sorted(kmeans_bands(spark.createDataFrame(rows, "v long"), "v", 5, bins=bins).collect())
+    assert [b.band for b in bands] == list(range(1, min(5, len(values)) + 1))
+    assert sum(b.rows for b in bands) == counts.sum()
+    logs, weights = np.log(values), counts.astype(float)
+    starts = [int(np.searchsorted(values, b.lower)) for b in bands]
+    assert _sse(logs, weights, starts) <= 1.001 * optimal_breaks(logs, weights, 5)[1] + 1e-9
+
+
+def test_kmeans_bands_of_an_empty_table(spark):
+    assert kmeans_bands(spark.createDataFrame([], "v long"), "v").collect() == []

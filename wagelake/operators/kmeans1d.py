@@ -1,21 +1,31 @@
-"""Optimal one-dimensional k-means.
-
-In one dimension the optimal clusters are contiguous ranges of the sorted
-values, so an exact dynamic program over the distinct values finds the best
-partition. Spark first reduces the rows to (value, count) per distinct value
-with a partial aggregate; only that summary, whose size is the number of
-distinct values rather than rows, reaches the solver. Each of the k layers
-of the program is solved by divide and conquer on the monotone split points
-(O(m log m) work per layer for m distinct values), one recursion depth per
-vectorised numpy step.
+"""One-dimensional k-means with a proven bound on its cost.
+
+In one dimension the best clusters are contiguous ranges of the sorted values.
+Spark reduces the rows to some thousand bins of neighbouring values (rows, sum,
+sum of squares, smallest and largest value), whose number does not depend on
+the data, and a dynamic program finds the best clusters of whole bins. A second
+program, in which the bins that hold a break cost nothing, gives a lower bound
+for any clustering. While the two differ by more than the tolerance, the bins
+that the bound left out are split and the rows are counted again. Each layer of
+the programs is solved by divide and conquer on the monotone split points, one
+recursion depth per vectorised numpy step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagelake.session import shared_dir
+
+# Bins of the first pass, and parts into which a bin is split later.
+BINS = 4096
+PARTS = 64
+
 
 def _layer(prev: np.ndarray, cost, m: int, first: int) -> tuple[np.ndarray, np.ndarray]:
     """best[i] = min over t of prev[t] + cost(t+1, i), for i >= first; argmin in `arg`.
@@ -55,26 +65,20 @@ def _layer(prev: np.ndarray, cost, m: int, first: int) -> tuple[np.ndarray, np.n
     return best, arg
 
 
-def optimal_breaks(values: np.ndarray, weights: np.ndarray, k: int) -> tuple[list[int], float]:
-    """Exact k-means on sorted distinct `values` with multiplicities `weights`.
-
-    Returns the start index of each cluster and the minimum total within-cluster
-    sum of squares.
-    """
-    m = len(values)
-    k = min(k, m)
-    x = values - values.mean()
-    w = np.concatenate([[0.0], np.cumsum(weights)])
-    s1 = np.concatenate([[0.0], np.cumsum(weights * x)])
-    s2 = np.concatenate([[0.0], np.cumsum(weights * x * x)])
+def _range_cost(rows: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> Callable:
+    """Sum of squares around the mean for the bins a to b (included)."""
+    n, s1, s2 = (np.concatenate([[0.0], np.cumsum(c)]) for c in (rows, sums, squares))
 
     def cost(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        n = w[b + 1] - w[a]
         s = s1[b + 1] - s1[a]
-        return np.maximum(s2[b + 1] - s2[a] - s * s / n, 0.0)
+        return np.maximum(s2[b + 1] - s2[a] - s * s / (n[b + 1] - n[a]), 0.0)
 
-    idx = np.arange(m)
-    layer = cost(np.zeros(m, dtype=np.int64), idx)
+    return cost
+
+
+def _best_starts(cost: Callable, m: int, k: int) -> tuple[list[int], float]:
+    k = min(k, m)
+    layer = cost(np.zeros(m, dtype=np.int64), np.arange(m))
     args = []
     for j in range(1, k):
         layer, arg = _layer(layer, cost, m, j)
@@ -88,33 +92,93 @@ def optimal_breaks(values: np.ndarray, weights: np.ndarray, k: int) -> tuple[lis
     return starts, float(layer[m - 1])
 
 
-def kmeans_bands(df: DataFrame, value: str, k: int = 5, transform: str = "log") -> DataFrame:
-    """Split rows into k contiguous bands of `value` minimising the within-band sum
-    of squares of log(value) (or of value itself with transform='none').
-    Rows with a NULL value are left out.
+def optimal_breaks(values: np.ndarray, weights: np.ndarray, k: int) -> tuple[list[int], float]:
+    """Exact k-means on sorted distinct `values` with multiplicities `weights`.
+
+    Returns the start index of each cluster and the minimum total within-cluster
+    sum of squares.
+    """
+    x = values - values.mean()
+    return _best_starts(_range_cost(weights, weights * x, weights * x * x), len(values), k)
+
+
+def lower_bound(cost: Callable, mixed: np.ndarray, k: int) -> tuple[float, list[int]]:
+    """A cost that no k clusters of the rows can go below, and the bins left out for it.
+
+    A break may fall inside a bin that is `mixed` (holds several values).
+    Leaving such a bin's rows out can only lower the cost, so the best clusters
+    with one bin left out at each break cost no more than any clustering.
+    """
+    m = len(mixed)
+    layers = [cost(np.zeros(m, dtype=np.int64), np.arange(m))]
+    relaxed, args = [], []
+    for _ in range(1, k):
+        without = np.where(mixed, np.concatenate([[0.0], layers[-1][:-1]]), np.inf)
+        relaxed.append(np.minimum(layers[-1], without))
+        best, arg = _layer(relaxed[-1], cost, m, 1) if m > 1 else (np.full(1, np.inf), np.zeros(1, np.int64))
+        best = np.minimum(best, relaxed[-1])
+        arg = np.where(best == relaxed[-1], np.arange(m), arg)
+        layers.append(best)
+        args.append(arg)
+    left_out, end = [], m - 1
+    for j in range(len(args) - 1, -1, -1):
+        if end < 0:
+            break
+        end = int(args[j][end])
+        if relaxed[j][end] < layers[j][end]:
+            left_out.append(end)
+            end -= 1
+    return float(layers[-1][-1]), left_out
+
+
+def kmeans_bands(
+    df: DataFrame, value: str, k: int = 5, transform: str = "log", bins: int = BINS, tolerance: float = 0.0005
+) -> DataFrame:
+    """Split rows into k contiguous bands of the whole-number column `value` so that
+    the within-band sum of squares of log(value) (or of value itself with
+    transform='none') exceeds the smallest possible one by `tolerance` at most.
+    Rows with a NULL value, and on the log scale values of zero or less, are left out.
 
     Returns (band, lower, upper, rows, center) with band 1 the lowest; center is
-    exp(mean of log value) on the log scale and the plain mean otherwise.
+    exp(mean of log value) on the log scale and the plain mean otherwise. With
+    fewer distinct values than k there is one band for each.
     """
     spark = df.sparkSession
-    # The summary travels as Arrow columns and is sorted on the driver.
-    present = df.filter(F.col(value).isNotNull())
-    summary = present.groupBy(F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n")).toArrow()
-    if summary.num_rows == 0:
-        return spark.createDataFrame([], "band int, lower bigint, upper bigint, rows bigint, center double")
-    raw = summary.column("v").to_numpy()
-    order = np.argsort(raw, kind="stable")
-    values = raw[order]
-    v = values.astype(np.float64)
-    n = summary.column("n").to_numpy()[order].astype(np.float64)
-    x = np.log(v) if transform == "log" else v
-    starts, _ = optimal_breaks(x, n, k)
-    bounds = starts + [len(v)]
-    rows = []
-    for b in range(len(starts)):
-        lo, hi = bounds[b], bounds[b + 1]
-        cnt = n[lo:hi].sum()
-        mean = float((n[lo:hi] * x[lo:hi]).sum() / cnt)
-        center = float(np.exp(mean)) if transform == "log" else mean
-        rows.append((b + 1, int(values[lo]), int(values[hi - 1]), int(cnt), center))
-    return spark.createDataFrame(rows, "band int, lower bigint, upper bigint, rows bigint, center double")
+    schema = "band int, lower bigint, upper bigint, rows bigint, center double"
+    log = transform == "log"
+    v = F.col(value).cast("double")
+    present = df.where(v > 0) if log else df.where(v.isNotNull())
+    shared_dir(spark)
+    counted = present.groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    x = F.log("v") if log else F.col("v")
+    low, high, middle = counted.agg(F.min("v"), F.max("v"), F.avg(x)).first()
+    if low is None:
+        return spark.createDataFrame([], schema)
+    counted = counted.withColumn("x", x - F.lit(middle))
+    cuts = np.unique((np.geomspace if log else np.linspace)(low, high, bins)[1:])
+    while True:
+        split = Bucketizer(splits=[-np.inf, *map(float, cuts), np.inf], inputCol="v", outputCol="bin")
+        summary = (
+            split.transform(counted)
+            .groupBy("bin")
+            .agg(
+                F.min("v"), F.max("v"), F.sum("n").cast("double"),
+                F.sum(F.col("n") * F.col("x")), F.sum(F.col("n") * F.col("x") * F.col("x")),
+            )
+            .toPandas()
+            .sort_values("bin")
+        )
+        _, least, most, rows, sums, squares = summary.to_numpy(np.float64).T
+        cost = _range_cost(rows, sums, squares)
+        starts, reached = _best_starts(cost, len(rows), k)
+        bound, left_out = lower_bound(cost, least < most, k)
+        if not left_out or len(starts) == k and reached <= bound * (1 + tolerance):
+            break
+        parts = [np.linspace(least[b], most[b], PARTS + 1)[1:] for b in left_out]
+        cuts = np.unique(np.concatenate([cuts, *parts]))
+    bands = []
+    for band, (a, b) in enumerate(zip(starts, [*starts[1:], len(rows)]), 1):
+        mean = float(sums[a:b].sum() / rows[a:b].sum()) + middle
+        center = float(np.exp(mean)) if log else mean
+        bands.append((band, int(least[a]), int(most[b - 1]), int(rows[a:b].sum()), center))
+    return spark.createDataFrame(bands, schema)
