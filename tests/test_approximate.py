@@ -91,3 +91,17 @@ def test_frequent_titles(spark, tables_medium, clean_rows):
             assert t not in got
     for t, e in got.items():
         assert abs(e - counts[t]) <= 0.001 * n
+
+
+def test_sample_does_not_depend_on_splits(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(200_000, numPartitions=2).write.option("parquet.block.size", 100_000).parquet(path)
+    samples = []
+    for size in ["128m", "200k"]:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            samples.append({r.id for r in approximate.sample_stored_rows(spark.read.parquet(path)).collect()})
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1]
+    assert abs(len(samples[0]) - 20_000) < 700

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.plans.salaries import clean_from_tables
+from wagelake.plans.inputs import read_table
+from wagelake.plans.salaries import SURVEY_CLOSING_YEAR, clean_from_tables, salaries_clean, type_salary_lines
 
 # HyperLogLog++ target relative standard deviation (1%).
 DISTINCT_RSD = 0.01
@@ -50,12 +51,20 @@ def approx_salary_quantiles_by_country(clean: DataFrame, accuracy: int = QUANTIL
     ).select("company_country", (F.col("pos") + 1).cast("int").alias("decile"), "rows", "value")
 
 
-def sampled_average_by_experience(
-    clean: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
-) -> DataFrame:
-    """Mean salary per level over a Bernoulli sample: each row kept independently."""
-    sample = clean.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return sample.groupBy("experience_level").agg(
+def sample_stored_rows(stored: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A Bernoulli sample of a table as read from its files.
+
+    A row is drawn by its file name and its place in the file, so the same seed
+    gives the same sample however the files are split into tasks, and repeated
+    rows are drawn independently.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), 11)
+    return stored.where(draw < F.lit(int(fraction * 2**53)))
+
+
+def sampled_average_by_experience(clean_sample: DataFrame) -> DataFrame:
+    """Mean salary per level over a sample of the clean rows."""
+    return clean_sample.groupBy("experience_level").agg(
         F.count(F.lit(1)).alias("sample_rows"), F.avg("salary_usd").alias("estimated_average")
     )
 
@@ -92,7 +101,8 @@ def approx_salary_quantiles_by_country_from_tables(spark: SparkSession, tables_d
 
 
 def sampled_average_by_experience_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampled_average_by_experience(clean_from_tables(spark, tables_dir))
+    sample = sample_stored_rows(read_table(spark, tables_dir, "salary_responses"))
+    return sampled_average_by_experience(salaries_clean(type_salary_lines(sample), SURVEY_CLOSING_YEAR))
 
 
 def approx_frequent_titles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
