@@ -64,3 +64,26 @@ def test_top_salaries_per_experience_uses_partial_group_limit(spark, tables_smal
     plan = profiles.top_salaries_per_experience(salaries.clean_from_tables(spark, tables_small))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_quantiles_of_a_hot_group(spark):
+    from wagelake.operators.summarize import exact_quantiles
+
+    rows = [("hot", v) for v in range(5001)] + [("few", 10), ("few", 20), (None, 7), ("few", None)]
+    got = exact_quantiles(spark.createDataFrame(rows, "g string, v long"), ["g"], "v", [0.25, 0.5, 0.75, 1.0])
+    assert {r.g: (r.rows, r.average, r.quantiles) for r in got.collect()} == {
+        "hot": (5001, 2500.0, [1250.0, 2500.0, 3750.0, 5000.0]),
+        "few": (2, 15.0, [12.5, 15.0, 17.5, 20.0]),
+        None: (1, 7.0, [7.0, 7.0, 7.0, 7.0]),
+    }
+
+
+def test_rank_by_average_across_blocks_matches_window(spark):
+    from wagelake.operators.summarize import rank_by_average
+
+    rows = [("a", f"t{v % 37}", v * v % 101) for v in range(300)] + [("b", "t", 5), (None, "t", 5), ("b", "u", 5)]
+    got = rank_by_average(spark.createDataFrame(rows, "p string, i string, v long"), ["p"], "i", "v", block_width=3)
+    found = got.collect()
+    assert len(found) == 40
+    for r in found:
+        assert r["rank"] == 1 + sum(o.p == r.p and o.average_v > r.average_v for o in found)

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelake.operators.ranking import join_null_safe, smaller_counts
+
 
 def group_mean(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
     """Arithmetic mean of `value` per group of `keys`, unrounded."""
@@ -78,16 +80,28 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact p-quantiles per group: position (n-1)p, interpolated linearly.
 
-    Spark's `percentile` keeps a map of distinct value -> count per group and
-    merges partial maps across tasks, so memory follows the number of
-    distinct values of a group, not its row count. Returns keys, rows and an
+    Distributed ranks (see `smaller_counts`) tell which values hold the two
+    positions around each quantile, so no task needs all values of a group.
+    Rows with a NULL value are left out. Returns keys, rows, average and an
     array column `quantiles` in the order of `probabilities`.
     """
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(p)) for p in probabilities])).alias(
-            "quantiles"
-        ),
+    ranked = smaller_counts(df.where(F.col(value).isNotNull()), keys, value)
+    v = F.col(value).cast("double")
+
+    def at(position: Column) -> Column:
+        here = (F.col("smaller") <= position) & (position < F.col("smaller") + F.col("rows_at_value"))
+        return F.max(F.when(here, v))
+
+    def quantile(p: float) -> Column:
+        position = (F.col("group_rows") - 1) * F.lit(float(p))
+        share = F.max(position - F.floor(position))
+        return at(F.floor(position)) * (1 - share) + at(F.ceil(position)) * share
+
+    rows = F.sum("rows_at_value")
+    return ranked.groupBy(*keys).agg(
+        rows.alias("rows"),
+        (F.sum(v * F.col("rows_at_value")) / rows).alias("average"),
+        F.array(*[quantile(p) for p in probabilities]).alias("quantiles"),
     )
 
 
@@ -111,16 +125,26 @@ def top_distinct_per_group(
 
 
 def rank_by_average(
-    df: DataFrame, partition: Sequence[str], item: str, value: str
+    df: DataFrame, partition: Sequence[str], item: str, value: str, block_width: int = 10
 ) -> DataFrame:
-    """Per (partition, item): rows, mean of `value` and the competition rank of the
-    mean within the partition (1 + the number of items with a strictly higher mean).
+    """Per (partition, item): rows, mean of the whole-number column `value` and the
+    competition rank of the mean within the partition (1 + the number of items
+    with a strictly higher mean).
 
-    The window runs over the aggregated (partition, item) rows, whose number
-    is bounded by the distinct items, not by the input rows.
+    Items are ranked within blocks of means `block_width` wide, and the items
+    of higher blocks are added from a table of block totals, so a partition
+    with very many items is spread over tasks.
     """
-    agg = df.groupBy(*partition, item).agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(value).alias(f"average_{value}")
+    mean = f"average_{value}"
+    items = df.groupBy(*partition, item).agg(
+        F.count(F.lit(1)).alias("rows"), (F.sum(value) / F.count(value)).alias(mean)
+    )
+    items = items.withColumn("_block", F.floor(F.col(mean) / F.lit(block_width)))
+    above = Window.partitionBy(*partition).orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = items.groupBy(*partition, "_block").agg(F.count(F.lit(1)).alias("_items"))
+    blocks = blocks.withColumn("_higher", F.coalesce(F.sum("_items").over(above), F.lit(0))).drop("_items")
+    within = Window.partitionBy(*partition, "_block").orderBy(F.col(mean).desc())
+    ranked = items.withColumn("_rank", F.rank().over(within))
+    return join_null_safe(ranked, blocks, [*partition, "_block"]).select(
+        *partition, item, "rows", mean, (F.col("_rank") + F.col("_higher")).cast("int").alias("rank")
     )
-    w = Window.partitionBy(*partition).orderBy(F.col(f"average_{value}").desc())
-    return agg.withColumn("rank", F.rank().over(w).cast("int"))

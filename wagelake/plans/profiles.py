@@ -256,10 +256,13 @@ def salary_percent_rank_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 def salary_by_title_and_level(clean: DataFrame) -> DataFrame:
     """Rows, mean and exact median USD salary per (job_title, experience_level)."""
-    return clean.groupBy("job_title", "experience_level").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("salary_usd").alias("average_salary_usd"),
-        F.percentile(F.col("salary_usd").cast("double"), F.lit(0.5)).alias("median_salary_usd"),
+    q = exact_quantiles(clean, ["job_title", "experience_level"], "salary_usd", [0.5])
+    return q.select(
+        "job_title",
+        "experience_level",
+        "rows",
+        F.col("average").alias("average_salary_usd"),
+        F.col("quantiles")[0].alias("median_salary_usd"),
     )
 
 
@@ -273,9 +276,8 @@ def salary_growth_by_title(clean: DataFrame) -> DataFrame:
 
     The window runs over the aggregated (title, year) rows, a handful per title.
     """
-    yearly = clean.groupBy("job_title", "work_year").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile(F.col("salary_usd").cast("double"), F.lit(0.5)).alias("median_salary_usd"),
+    yearly = exact_quantiles(clean, ["job_title", "work_year"], "salary_usd", [0.5]).select(
+        "job_title", "work_year", "rows", F.col("quantiles")[0].alias("median_salary_usd")
     )
     previous = F.lag("median_salary_usd").over(Window.partitionBy("job_title").orderBy("work_year"))
     return yearly.withColumn("change_pct", F.lit(100.0) * (F.col("median_salary_usd") / previous - F.lit(1.0)))
