@@ -1,12 +1,12 @@
 """One-dimensional k-means with a proven bound on its cost.
 
 In one dimension the best clusters are contiguous ranges of the sorted values.
-Spark reduces the rows to some thousand bins of neighbouring values (rows, sum,
+Spark reduces the rows to a fixed range of bins of neighbouring values (rows, sum,
 sum of squares, smallest and largest value), whose number does not depend on
 the data, and a dynamic program finds the best clusters of whole bins. A second
 program, in which the bins that hold a break cost nothing, gives a lower bound
 for any clustering. While the two differ by more than the tolerance, the bins
-that the bound left out are split and the rows are counted again. Each layer of
+around the breaks are split and the rows are counted again. Each layer of
 the programs is solved by divide and conquer on the monotone split points, one
 recursion depth per vectorised numpy step.
 """
@@ -16,15 +16,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagelake.session import shared_dir
 
-# Bins of the first pass, and parts into which a bin is split later.
-BINS = 4096
-PARTS = 64
+# Bins of the first pass. Later passes split the bins up to NEAR places from a
+# possible break into PARTS each. BINS and PARTS are powers of two, so that the
+# parts of a bin fall into it exactly.
+BINS = 65536
+NEAR = 512
+PARTS = 16
 
 
 def _layer(prev: np.ndarray, cost, m: int, first: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +134,7 @@ def lower_bound(cost: Callable, mixed: np.ndarray, k: int) -> tuple[float, list[
 
 
 def kmeans_bands(
-    df: DataFrame, value: str, k: int = 5, transform: str = "log", bins: int = BINS, tolerance: float = 0.0005
+    df: DataFrame, value: str, k: int = 5, transform: str = "log", bins: int = BINS, tolerance: float = 0.0009
 ) -> DataFrame:
     """Split rows into k contiguous bands of the whole-number column `value` so that
     the within-band sum of squares of log(value) (or of value itself with
@@ -151,16 +153,15 @@ def kmeans_bands(
     shared_dir(spark)
     counted = present.groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     x = F.log("v") if log else F.col("v")
-    low, high, middle = counted.agg(F.min("v"), F.max("v"), F.avg(x)).first()
+    low, high, middle = counted.agg(F.min(x), F.max(x), F.avg(x)).first()
     if low is None:
         return spark.createDataFrame([], schema)
-    counted = counted.withColumn("x", x - F.lit(middle))
-    cuts = np.unique((np.geomspace if log else np.linspace)(low, high, bins)[1:])
+    place = (x - F.lit(low)) / F.lit(high - low or 1.0)
+    counted = counted.select("v", "n", (x - F.lit(middle)).alias("x"), place.alias("place"))
+    fineness, key = bins, F.floor(F.col("place") * bins)
     while True:
-        split = Bucketizer(splits=[-np.inf, *map(float, cuts), np.inf], inputCol="v", outputCol="bin")
         summary = (
-            split.transform(counted)
-            .groupBy("bin")
+            counted.groupBy(key.alias("bin"))
             .agg(
                 F.min("v"), F.max("v"), F.sum("n").cast("double"),
                 F.sum(F.col("n") * F.col("x")), F.sum(F.col("n") * F.col("x") * F.col("x")),
@@ -168,14 +169,20 @@ def kmeans_bands(
             .toPandas()
             .sort_values("bin")
         )
-        _, least, most, rows, sums, squares = summary.to_numpy(np.float64).T
+        keys = summary.pop("bin").tolist()
+        least, most, rows, sums, squares = summary.to_numpy(np.float64).T
         cost = _range_cost(rows, sums, squares)
         starts, reached = _best_starts(cost, len(rows), k)
         bound, left_out = lower_bound(cost, least < most, k)
-        if not left_out or len(starts) == k and reached <= bound * (1 + tolerance):
+        done = not left_out or len(starts) == k and reached <= bound * (1 + tolerance)
+        if done or fineness * PARTS > 2**53:
             break
-        parts = [np.linspace(least[b], most[b], PARTS + 1)[1:] for b in left_out]
-        cuts = np.unique(np.concatenate([cuts, *parts]))
+        fineness *= PARTS
+        near = F.lit(False)
+        for at in {*left_out, *starts[1:]}:
+            near |= key.between(keys[max(0, at - NEAR)], keys[min(len(keys) - 1, at + NEAR)])
+        counted = counted.withColumn("bin", F.when(near, F.floor(F.col("place") * fineness)).otherwise(key * PARTS))
+        key = F.col("bin")
     bands = []
     for band, (a, b) in enumerate(zip(starts, [*starts[1:], len(rows)]), 1):
         mean = float(sums[a:b].sum() / rows[a:b].sum()) + middle
