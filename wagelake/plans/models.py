@@ -1,6 +1,6 @@
 """Models over the clean salary table.
 
-* `salary_bands_kmeans`: five pay bands by exact 1-D k-means on log salary.
+* `salary_bands_kmeans`: five pay bands by 1-D k-means on log salary.
 * `title_country_salary_effects`: log salary fitted as title effect + employer
   country effect by least squares.
 * `salary_prediction_model` / `experience_level_classifier`: Spark ML pipelines
@@ -247,10 +247,10 @@ def salary_anomaly_scores(
     scores above `threshold`.
     """
     groups = groups or ANOMALY_GROUPS
-    logged = clean.withColumn("_x", F.log(F.col("salary_usd")))
+    rows = logged = clean.withColumn("_x", F.log(F.col("salary_usd")))
     chosen_level = None
     for level, keys in enumerate(groups):
-        stats = logged.groupBy(*keys).agg(
+        stats = rows.groupBy(*keys).agg(
             F.count(F.lit(1)).alias(f"_n{level}"),
             F.percentile_approx("_x", 0.5, 10000).alias(f"_m{level}"),
         )
