@@ -109,14 +109,13 @@ def _encoders(cols: list[str]) -> list:
 
 
 def salary_model_pipeline() -> Pipeline:
-    """One-hot attributes + work year -> log salary by ridge least squares. Up to
-    4096 features Spark solves the normal equations in one pass over the data;
-    beyond that it iterates (L-BFGS)."""
+    """One-hot attributes + work year -> log salary by ridge least squares, solved
+    by L-BFGS whatever the number of categories."""
     stages, vecs = _encoders(SALARY_FEATURES)
     assemble = VectorAssembler(inputCols=vecs + ["work_year_f"], outputCol="features")
     learner = LinearRegression(
         featuresCol="features", labelCol="log_salary", predictionCol="log_prediction",
-        solver="auto", regParam=0.001, elasticNetParam=0.0, maxIter=100,
+        solver="l-bfgs", regParam=0.001, elasticNetParam=0.0, maxIter=100,
     )
     return Pipeline(stages=stages + [assemble, learner])
 
