@@ -196,8 +196,7 @@ def warehouse_width_violations(clean: DataFrame, columns: DataFrame) -> DataFram
     """Distinct clean values longer (in characters) than their warehouse column allows.
 
     The column definitions are a small, fixed catalogue, read once on the
-    driver; each checked column becomes one filtered scan of the clean rows,
-    unioned into one plan.
+    driver; all columns are checked in one scan of the clean rows.
     """
     limits = (
         columns.filter(F.col("max_length").isNotNull())
@@ -205,25 +204,20 @@ def warehouse_width_violations(clean: DataFrame, columns: DataFrame) -> DataFram
         .agg(F.min("max_length").alias("max_length"))
         .collect()
     )
-    parts = []
-    for row in sorted(limits, key=lambda r: r.column_name):
-        if row.column_name not in clean.columns:
-            continue
-        value = F.col(row.column_name)
-        parts.append(
-            clean.filter(F.char_length(value) > F.lit(row.max_length)).select(
-                F.lit(row.column_name).alias("column_name"),
-                value.alias("value"),
-                F.char_length(value).cast("int").alias("length"),
-                F.lit(row.max_length).cast("int").alias("max_length"),
+    too_long = []
+    for name, most in limits:
+        if name in clean.columns:
+            length = F.char_length(name)
+            found = F.struct(
+                F.lit(name).alias("column_name"),
+                F.col(name).alias("value"),
+                length.alias("length"),
+                F.lit(most).cast("int").alias("max_length"),
             )
-        )
-    if not parts:
+            too_long.append(F.when(length > most, found))
+    if not too_long:
         return clean.sparkSession.createDataFrame([], "column_name string, value string, length int, max_length int")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return clean.select(F.inline(F.array_compact(F.array(*too_long)))).distinct()
 
 
 # Table-level entry points.
