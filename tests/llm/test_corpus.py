@@ -79,6 +79,35 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (rows[3].text, rows[4].text, rows[5].text) == (left, None, "")
 
 
+def test_values_beside_other_digits_are_replaced(spark):
+    # Made-up values: test card numbers and fictitious phone numbers.
+    card, amex, phone = "4111 1111 1111 1111", "3782 822463 10005", "212-555-0100"
+    cases = {
+        f"{card} 123": [card],
+        f"{card}-123": [card],
+        "12 4111111111111111": ["4111111111111111"],
+        f"1234 {card} 12/27": [card],
+        f"{amex} 1234": [amex],
+        f"2024 {phone}": [phone],
+        "2024 212555-0100": ["212555-0100"],
+        f"{card} {phone} 1999-12-31 7": [card, phone, "1999-12-31"],
+        f"212 555 {card}": [card],
+        f"4111 1111 1111 1112 {phone}": [phone],
+        "6212 3456 7890 1234 569": ["6212 3456 7890 1234 569"],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    alone = spark.createDataFrame([(0, value) for values in cases.values() for value in values], "doc_id long, text string")
+    values = [value for found in cases.values() for value in found]
+    new = dict(zip(values, (r.text for r in pseudonyms.pseudonymise(alone.coalesce(1), "key").collect())))
+    assert all(old != value for old, value in new.items())
+    for row in pseudonyms.pseudonymise(docs, "key", count_column="n").collect():
+        text = list(cases)[row.doc_id]
+        expected = text
+        for value in cases[text]:
+            expected = expected.replace(value, new[value])
+        assert (row.text, row.n) == (expected, len(cases[text]))
+
+
 def test_different_dates_get_different_pseudonyms(spark):
     days = spark.range(73049).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     after = pseudonyms.pseudonymise(days.sample(0.02, 1), "key")

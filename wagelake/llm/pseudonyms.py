@@ -23,8 +23,15 @@ from wagelake.llm.text import fresh_name
 ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
-PHONE = r"(?<![\d.])\(?[2-9]\d{2}\)?[ .-]{0,2}[2-9]\d{2}[ .-]\d{4}(?!\d)"
+# Digits per group on cards; one row per set of shapes that never start alike.
+CARD_SHAPES = (
+    r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3}|\d{6}[ -]\d{13}",
+    r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}",
+)
+CARD_START, CARD_END = r"(?<![\d.])", r"(?!\d)"
+CARD = f"{CARD_START}(?:{'|'.join(CARD_SHAPES)}){CARD_END}"
+PHONE_START, PHONE_END = r"(?<![\d.])\(?[2-9]\d{2}\)?[ .-]{0,2}[2-9]\d{2}[ .-]", r"\d{4}(?!\d)"
+PHONE = PHONE_START + PHONE_END
 SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 DATE = r"(?<![\d-])(?:19|20)\d{2}-[01]\d-[0-3]\d(?![\d-])"
@@ -191,12 +198,31 @@ def _pseudonym(value: Column, key: str) -> Column:
     return result
 
 
+def _pattern(text: Column) -> Column:
+    """Pattern of all values in a text, in which only cards with a right check digit count.
+
+    Candidates for cards may overlap each other and other values. They are all
+    checked first, and those that pass are named in the pattern, so that a
+    number that fails hides nothing. A phone number doesn't take a card's start.
+    """
+    candidates = [F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=({shapes}){CARD_END})"), F.lit(1)) for shapes in CARD_SHAPES]
+    valid = F.filter(F.array_distinct(F.concat(*candidates)), lambda value: _luhn_sum(_card_digits(value)) % 10 == 0)
+    others = "|".join(kind.pattern for kind in KINDS if kind.pattern not in (PHONE, CARD))
+
+    def with_cards(cards: Column) -> Column:
+        named = F.concat(F.lit(f"{CARD_START}(?=\\d)(?:"), F.array_join(cards, "|"), F.lit(f"){CARD_END}"))
+        phone = F.concat(F.lit(f"{PHONE_START}(?!"), named, F.lit(f"){PHONE_END}"))
+        return F.when(F.size(cards) > 0, F.concat_ws("|", F.lit(others), named, phone)).otherwise(f"{others}|{PHONE}")
+
+    return F.when(text.rlike(CARD), _let(valid, with_cards)).otherwise(f"{others}|{PHONE}")
+
+
 def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_column: str | None = None) -> DataFrame:
     """`docs` with personal data and secrets in the text column replaced.
 
     Found are e-mail addresses, IPv4 addresses, ISO dates from 1900 to 2099,
     US social security and phone numbers, card numbers with a right check
-    digit, and passwords, tokens and keys written after their name. Numbers
+    digit (unbroken or grouped as on cards), and passwords, tokens and keys written after their name. Numbers
     that fail their check, all other text, null and empty texts, and the other
     columns stay as they are. `count_column` adds the number of values
     replaced (0 for a null text).
@@ -204,10 +230,11 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_col
     pattern = "|".join(kind.pattern for kind in KINDS)
     text = F.col(text_column)
     pieces = fresh_name(docs, "pieces_")
-    found = F.when(
-        text.rlike(HINT) & text.rlike(pattern),
-        F.struct(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values")),
-    )
+
+    def cut(own: Column) -> Column:
+        return F.struct(F.split(text, own, -1).alias("between"), F.regexp_extract_all(text, own, F.lit(0)).alias("values"))
+
+    found = F.when(text.rlike(HINT) & text.rlike(pattern), _let(_pattern(text), cut))
     values, between = F.col(f"{pieces}.values"), F.col(f"{pieces}.between")
     new = F.transform(values, lambda value: _pseudonym(value, key))
     changed = docs.withColumn(pieces, found).withColumn(
