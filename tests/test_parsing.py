@@ -25,7 +25,7 @@ def reference(cell, bits):
 
 CELLS = st.one_of(
     st.none(),
-    st.text(alphabet=list("0123456789+-. \t\r\n\x0b\x0c\x00\x85\xa0e,") + [" ", "٣"], max_size=8),
+    st.text(alphabet=list("0123456789+-. \t\r\n\x0b\x0c\x00\x7f\x85\xa0e,") + [" ", "٣"], max_size=8),
     st.integers(min_value=-(2**64), max_value=2**64).map(str),
 )
 
@@ -40,6 +40,6 @@ def test_strict_integer_follows_the_rule(spark, cells):
 
 
 def test_known_cells(spark):
-    cells = ["2024", " 2024", "2024.0", "12e4", "123,456", "abc", "n/a", "-1", "0", "+7", "\t9\n", "1900", None]
+    cells = ["2024", " 2024", "2024.0", "12e4", "123,456", "abc", "n/a", "-1", "0", "+7", "\t9\n", "1900", "123\x7f", "\x0b5", None]
     got = [r.v for r in spark.createDataFrame([(c,) for c in cells], "x string").select(strict_integer("x").alias("v")).collect()]
-    assert got == [2024, 2024, None, None, None, None, None, -1, 0, 7, 9, 1900, None]
+    assert got == [2024, 2024, None, None, None, None, None, -1, 0, 7, 9, 1900, None, None, None]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from wagelake.plans import profiles, salaries
@@ -53,3 +55,11 @@ def test_percent_rank_has_no_window_over_whole_levels(clean):
     # Windows partition by (level, block) or run over per-block totals, never over raw rows of a level.
     assert "Window" in text
     assert "_block" in text
+
+
+def test_generated_methods_are_small_enough_to_be_compiled(clean, capsys):
+    # The JVM interprets methods of 8,000 bytes or more instead of compiling them.
+    for df in (clean, salaries.top_salaries(clean)):
+        df.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert sizes and max(map(int, sizes)) < 8000

@@ -15,33 +15,24 @@ from pyspark.sql import functions as F
 
 # Characters stripped around a number cell before it is parsed.
 NUMBER_PADDING = " \t\r\n"
-
-
-def _stripped(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c, F.lit(NUMBER_PADDING))
-
-
-def _edges_above_space(s: Column) -> Column:
-    """No space or control character (up to U+0020, or U+007F) at either end."""
-    first, last = F.substring(s, 1, 1), F.substring(s, -1, 1)
-    return (first > " ") & (last > " ") & (first != "\x7f") & (last != "\x7f")
+# Characters that `try_cast` ignores around a number: U+0000 to U+0020, and U+007F.
+CAST_PADDING = "".join(map(chr, [*range(0x21), 0x7F]))
 
 
 def strict_integer(col: Column | str, dtype: str = "int") -> Column:
     """Parse `col` as an integer of `dtype` ('int' or 'bigint'); NULL when not a number.
 
     `try_cast` accepts exactly an optional sign and ASCII digits in range
-    (whatever the ANSI setting) once no character up to U+0020 sits at
-    either end, and out-of-range values become NULL rather than wrapping or
-    raising. Most cells have clean edges and go straight to the cast; only
-    the others are stripped of spaces, tabs and line breaks first and then
-    checked the same way. Both tests are much cheaper than a regular
-    expression.
+    (whatever the ANSI setting), and out-of-range values become NULL rather
+    than wrapping or raising. It may only see cells around which it ignores
+    nothing but spaces, tabs and line breaks. Most cells have nothing to
+    ignore and pass the first test. The expression is repeated in every filter
+    on a parsed column, so it is kept small: the JVM leaves generated methods
+    of 8,000 bytes or more uncompiled.
     """
     c = F.col(col) if isinstance(col, str) else col
-    s = _stripped(c)
-    return F.when(_edges_above_space(c), c.try_cast(dtype)).when(_edges_above_space(s), s.try_cast(dtype))
+    bare = F.btrim(c, F.lit(CAST_PADDING))
+    return F.when(bare == c, c.try_cast(dtype)).when(bare == F.btrim(c, F.lit(NUMBER_PADDING)), bare.try_cast(dtype))
 
 
 def unparsable_integer(col: Column | str, dtype: str = "int") -> Column:
