@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagelake.llm import bpe, mixing, ngrams, passages, pseudonyms, sharding, simhash, toxicity, vectors
+from wagelake.llm import (
+    bpe,
+    collocations,
+    divergence,
+    mixing,
+    ngrams,
+    passages,
+    pseudonyms,
+    sharding,
+    simhash,
+    toxicity,
+    vectors,
+)
 
 TOXIC_FROM = 0.7
 
@@ -101,3 +113,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(_fold(5) == 1, F.lit(False))
     scored = ngrams.score_texts(_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in every language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of a language differ, and the terms each one favours."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
