@@ -18,38 +18,31 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelake.llm.slots import hash_words, in_set, slot_set, slots_of
 from wagelake.llm.text import BlockWords, split_words, text_blocks
 from wagelake.session import run_dir, ship_package
 
 # Characters that end a piece of text; phrases do not reach across them.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
-# Slots for the counts of words and pairs (2^27 bits are 16 MB), and of one stored bitmap.
-SLOT_BITS, BITMAP_SLOTS = 27, 32768
+# Odd, so that multiplying by it spreads combined hashes over all slots.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Groups that first choose their own best phrases of a language.
 RANK_GROUPS = 64
 
 
-def _hashes(values: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, values.cast(pa.binary()).to_pylist()), np.uint64, len(values))
-
-
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-
-
 def _block_slots(rows: pa.RecordBatch) -> tuple[BlockWords, np.ndarray, np.ndarray, np.ndarray]:
     """Words of a block, the slot of each word and of each pair, and whether the pair lies in one piece."""
     words = split_words(rows.column(1), PIECE_ENDS)
     langs = rows.column(0).dictionary_encode()
-    lang = _hashes(langs.dictionary)[langs.indices.to_numpy()][words.rows]
-    word = _hashes(words.vocabulary)[words.codes]
+    lang = hash_words(langs.dictionary)[langs.indices.to_numpy()][words.rows]
+    word = hash_words(words.vocabulary)[words.codes]
     pairs = word[:-1] * np.uint64(3) + word[1:] + np.uint64(1)
-    return words, _slots(word ^ lang), _slots(pairs ^ lang[:-1]), words.pieces[:-1] == words.pieces[1:]
+    word_slots, pair_slots = slots_of((word ^ lang) * SPREAD), slots_of((pairs ^ lang[:-1]) * SPREAD)
+    return words, word_slots, pair_slots, words.pieces[:-1] == words.pieces[1:]
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,34 +53,21 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_slots(texts: DataFrame, least_count: int) -> np.ndarray:
-    """Bitmap of the slots that reach the count; `2 ** SLOT_BITS` bits for any corpus."""
+    """The set of words and pairs that may reach the count."""
     counts = texts.mapInArrow(_count_slots, "slot int, count long").groupBy("slot").agg(F.sum("count").alias("count"))
-    place = F.col("slot") + 1
-    maps = (
-        counts.where(F.col("count") >= least_count)
-        .groupBy(F.bitmap_bucket_number(place).alias("number"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    )
-    found = np.zeros((2**SLOT_BITS // BITMAP_SLOTS, BITMAP_SLOTS // 8), np.uint8)
-    for number, bits in maps.collect():
-        found[number - 1] = np.frombuffer(bits, np.uint8)
-    return found.ravel()
+    return slot_set(counts.where(F.col("count") >= least_count))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, most_words: int) -> Iterator[pa.RecordBatch]:
     """Distinct windows of each block with their counts; a rare word opens an empty one."""
-
-    def known(slots: np.ndarray) -> np.ndarray:
-        return (frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-
     for rows in text_blocks(batches, 1):
         words, word_slots, pair_slots, together = _block_slots(rows)
         if not len(words.codes):
             continue
         langs = rows.column(0).dictionary_encode()
         lang = langs.indices.to_numpy()[words.rows]
-        goes_on = np.append(together & known(pair_slots), False)
-        open_ = known(word_slots)
+        goes_on = np.append(together & in_set(frequent, pair_slots), False)
+        open_ = in_set(frequent, word_slots)
         columns, window = [], lang.astype(np.int64)
         for ahead in range(most_words):
             column = np.full(len(open_), -1)

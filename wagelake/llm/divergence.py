@@ -3,8 +3,12 @@
 Terms are counted through white-space chunks ('word', 'word,' and '"Word' are
 three). Each block of documents counts its chunks, every distinct chunk of the
 corpus is cut into terms once, and the terms are joined back to the counts.
-Cutting texts costs far less than finding the terms in each of them, and the
-tables that Spark shuffles hold one row per chunk and block, not per word.
+Most chunks hold only terms that are too rare to be kept. A first pass finds
+them, so the second counts no more than the rest.
+
+A term is kept if enough documents hold it. One of its chunks alone may settle
+that, or all of them together be too few. Only for terms in between does the
+second pass tell the documents apart.
 
 Shares are whole numbers: 1 + floor(10^9 * (count + 5) / (N + 5 * V)), where N
 counts the kept terms that the group uses and V the distinct kept terms of its
@@ -21,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagelake.llm.slots import hash_words, in_set, slot_column, slot_set, slots_of
 from wagelake.llm.text import split_words, text_blocks
 from wagelake.session import run_dir, ship_package
 
@@ -29,48 +34,55 @@ TERM_PATTERN = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SHARE_UNITS = 1_000_000_000
 PRIOR = 5
 
-_CHUNKS = "lang string, block long, chunk string, sources array<struct<source: string, count: long>>, docs array<int>"
+# An entry of a chunk's counts: the number of the source above these bits, the count below.
+COUNT_BITS = 40
+
+
+def _chunk_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of each block and language hold each chunk."""
+    for rows in text_blocks(batches, 2):
+        words = split_words(rows.column(2))
+        held = np.unique(words.codes * len(rows) + words.rows)
+        code, doc = np.divmod(held, len(rows))
+        langs = rows.column(0).to_numpy()
+        found, docs = np.unique(code << 32 | langs[doc], return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array((found & 0xFFFFFFFF).astype(np.int32)), words.vocabulary.take(pa.array(found >> 32)), pa.array(docs)],
+            names=["lang", "chunk", "docs"],
+        )
 
 
-def _lists(values: pa.Array, starts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), values)
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
 
 
-def _count_chunks(batches: Iterator[pa.RecordBatch], least_docs: int) -> Iterator[pa.RecordBatch]:
-    """Per block of documents, language and chunk: its count in each source, and
-    the documents that hold it. `least_docs` of them are listed at most, which
-    is enough to tell whether that many documents hold a term."""
-    block = TaskContext.get().partitionId() << 32
+def _count_chunks(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, open_: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The counts of wanted chunks in each block and language: one per source,
+    or one per document (with its number) for chunks of open terms."""
+    first = TaskContext.get().partitionId() << 36
     for rows in text_blocks(batches, 2):
-        langs, sources = (rows.column(i).dictionary_encode() for i in (0, 1))
-        lang, source = (column.indices.to_numpy() for column in (langs, sources))
-        # Documents are numbered by language and source, so sorted pairs fall into runs of both.
-        order = np.lexsort((source, lang))
-        number = np.argsort(order)
+        # Documents in the order of language and source, so sorted pairs fall into runs of both.
+        langs, sources = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+        order = np.argsort(sources, kind="stable")
+        place = np.argsort(order)
         words = split_words(rows.column(2))
-        pairs, counts = np.unique(words.codes * len(rows) + number[words.rows], return_counts=True)
+        slots = slots_of(hash_words(words.vocabulary))
+        counted = in_set(wanted, slots)[words.codes]
+        pairs, counts = np.unique(words.codes[counted] * len(rows) + place[words.rows[counted]], return_counts=True)
         code, doc = np.divmod(pairs, len(rows))
-        lang, source = lang[order][doc], source[order][doc]
+        lang, source, by_doc = langs[order][doc], sources[order][doc], in_set(open_, slots)[code]
         new_row = np.diff(code, prepend=-1).astype(bool) | np.diff(lang, prepend=-1).astype(bool)
-        new_source = new_row | np.diff(source, prepend=-1).astype(bool)
-        starts, source_starts = np.flatnonzero(new_row), np.flatnonzero(new_source)
+        starts = np.flatnonzero(new_row | by_doc | np.diff(source, prepend=-1).astype(bool))
         if len(starts):
-            listed = np.arange(len(doc)) - starts[np.cumsum(new_row) - 1] < least_docs
-            by_source = pa.StructArray.from_arrays(
-                [sources.dictionary.take(pa.array(source[source_starts])), pa.array(np.add.reduceat(counts, source_starts))],
-                ["source", "count"],
-            )
+            entries = source[starts].astype(np.int64) << COUNT_BITS | np.add.reduceat(counts, starts)
+            docs = np.where(by_doc[starts], first + doc[starts], -1)
+            heads = np.flatnonzero(new_row)
+            lists = np.searchsorted(starts, heads)
             yield pa.RecordBatch.from_arrays(
-                [
-                    langs.dictionary.take(pa.array(lang[starts])),
-                    pa.array(np.full(len(starts), block)),
-                    words.vocabulary.take(pa.array(code[starts])),
-                    _lists(by_source, np.searchsorted(source_starts, starts)),
-                    _lists(pa.array(doc[listed].astype(np.int32)), np.cumsum(listed)[starts] - 1),
-                ],
-                names=["lang", "block", "chunk", "sources", "docs"],
+                [pa.array(lang[heads]), words.vocabulary.take(pa.array(code[heads])), _lists(entries, lists), _lists(docs, lists)],
+                names=["lang", "chunk", "entries", "docs"],
             )
-        block += 1
+        first += len(rows)
 
 
 def count_terms(docs: DataFrame, least_docs: int) -> DataFrame:
@@ -80,25 +92,51 @@ def count_terms(docs: DataFrame, least_docs: int) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     folder = run_dir(spark, "term-counts")
-    docs.select("lang", "source", "text").mapInArrow(lambda b: _count_chunks(b, least_docs), _CHUNKS).write.parquet(
-        f"{folder}/chunks"
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+    # Languages and sources go by number; sources of a language have neighbouring numbers.
+    sources = docs.select("lang", "source").distinct().select(
+        "lang",
+        "source",
+        F.dense_rank().over(Window.orderBy("lang")).alias("lang_id"),
+        F.row_number().over(Window.orderBy("lang", "source")).alias("source_id"),
+    )
+    sources = stored(sources, "sources")
+    numbered = docs.join(sources, ["lang", "source"]).select("lang_id", "source_id", "text")
+
+    holders = numbered.mapInArrow(_chunk_holders, "lang int, chunk string, docs long")
+    vocabulary = holders.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"))
+    cut = stored(
+        vocabulary.select("*", F.explode(F.regexp_extract_all("chunk", F.lit(TERM_PATTERN), F.lit(0))).alias("term")), "vocabulary"
+    )
+    possible = cut.groupBy("lang", "term").agg((F.max("docs") >= least_docs).alias("settled"), F.sum("docs").alias("most"))
+    possible = possible.where(F.col("most") >= least_docs).drop("most")
+    terms = stored(cut.join(possible, ["lang", "term"]).select("lang", "chunk", "term", "settled"), "terms")
+
+    slots = terms.select(slot_column("chunk").alias("slot"), "settled")
+    wanted = spark.sparkContext.broadcast(slot_set(slots))
+    open_ = spark.sparkContext.broadcast(slot_set(slots.where("NOT settled")))
+    counted = numbered.mapInArrow(
+        lambda batches: _count_chunks(batches, wanted.value, open_.value),
+        "lang int, chunk string, entries array<long>, docs array<long>",
     )
-    chunks = spark.read.schema(_CHUNKS).parquet(f"{folder}/chunks")
-
-    vocabulary = chunks.groupBy("chunk").agg(F.sum(F.size("docs")).alias("docs"))
-    cut = vocabulary.select("chunk", "docs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM_PATTERN), F.lit(0))).alias("term"))
-    # No term has more documents than its chunks have together, so rare ones can go before the join.
-    possible = cut.groupBy("term").agg(F.sum("docs").alias("most")).where(F.col("most") >= least_docs)
-    terms = cut.join(possible, "term").select("chunk", "term")
-    chunks.join(terms, "chunk").select("lang", "block", "term", "sources", "docs").write.parquet(f"{folder}/terms")
-    found = spark.read.schema(_CHUNKS.replace("chunk ", "term ")).parquet(f"{folder}/terms")
-
-    in_block = found.groupBy("lang", "term", "block").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("docs")))).alias("docs")
+    entries = counted.join(terms, ["lang", "chunk"]).select(
+        "lang", "term", "settled", "docs", F.posexplode("entries").alias("place", "entry")
     )
-    kept = in_block.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
-    counts = found.select("lang", "term", F.inline("sources")).groupBy("lang", "source", "term").agg(F.sum("count").alias("count"))
-    return counts.join(kept.select("lang", "term"), ["lang", "term"]).select("lang", "source", "term", "count")
+    counts = entries.groupBy(
+        F.shiftright("entry", COUNT_BITS).cast("int").alias("source_id"),
+        "term",
+        F.when(~F.col("settled"), F.get("docs", "place")).alias("doc"),
+    ).agg(F.sum(F.col("entry").bitwiseAND((1 << COUNT_BITS) - 1)).alias("count"))
+    counts = stored(counts, "counts").join(sources, "source_id")
+
+    undecided = counts.where("doc IS NOT NULL")
+    rare = undecided.groupBy("lang", "term").agg(F.count_distinct("doc").alias("docs")).where(F.col("docs") < least_docs)
+    counts = counts.join(rare, ["lang", "term"], "left_anti")
+    return counts.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"))
 
 
 def _share(count: Column, total: Column) -> Column:

@@ -69,13 +69,15 @@ def split_words(texts: pa.Array, breaks: bytes = b"") -> BlockWords:
     heads = bounds[:-1][bounds[:-1] < bounds[1:]]
     begins[heads] = inside[heads]
     starts = np.flatnonzero(begins)
-    letters = np.cumsum(inside, dtype=np.int32)
-    offsets = np.append(letters[starts] - 1, letters[-1] if len(letters) else 0).astype(np.int32)
+    ends = ~inside
+    ends[1:] |= begins[1:]
+    ends = np.append(np.flatnonzero(ends[1:] & inside[:-1]) + 1, len(data))[: len(starts)]
+    offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
     words = pa.Array.from_buffers(
         pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(lower[data[inside]])]
     ).dictionary_encode()
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
-    pieces = np.cumsum(kind == 2)[starts] + rows if breaks else rows
+    pieces = np.searchsorted(np.flatnonzero(kind == 2), starts) + rows if breaks else rows
     return BlockWords(words.dictionary, words.indices.to_numpy().astype(np.int64), rows, pieces)
 
 
