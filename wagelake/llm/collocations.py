@@ -5,10 +5,11 @@ text, padded where the window ends early. Only these longest windows are
 counted. ROLLUP then adds them up to the counts of all shorter phrases, since a
 phrase occurs where a window begins with it.
 
-A window also ends before a word or pair of words that is too rare to be part
-of a frequent phrase. Pairs are looked up in a table of hash slots that has the
-same size for every corpus. Two rare pairs in one slot may look frequent, which
-makes some windows longer than need be and changes no count that is reported.
+A window also ends where it would become too rare to be a frequent phrase.
+Which runs of words may be frequent is found one length after the other, from
+counts by hash slot: a run can be frequent only if both its shorter parts are.
+Two rare runs in one slot may look frequent, which makes some windows longer
+than need be and changes no count that is reported.
 """
 
 from __future__ import annotations
@@ -30,52 +31,67 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
 # Odd, so that multiplying by it spreads combined hashes over all slots.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# Texts are worked off in blocks of about so many bytes, which bounds memory.
+BLOCK_BYTES = 1 << 22
 # Groups that first choose their own best phrases of a language.
 RANK_GROUPS = 64
 
 
-def _block_slots(rows: pa.RecordBatch) -> tuple[BlockWords, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a block, the slot of each word and of each pair, and whether the pair lies in one piece."""
-    words = split_words(rows.column(1), PIECE_ENDS)
+def _runs(
+    rows: pa.RecordBatch, words: BlockWords, frequent: np.ndarray | None, longest: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of 1, 2, ... words from each word on: their slots, whether their
+    shorter parts may be frequent, and whether they may be so themselves.
+    Without a set of frequent slots, all may be."""
     langs = rows.column(0).dictionary_encode()
     lang = hash_words(langs.dictionary)[langs.indices.to_numpy()][words.rows]
-    word = hash_words(words.vocabulary)[words.codes]
-    pairs = word[:-1] * np.uint64(3) + word[1:] + np.uint64(1)
-    word_slots, pair_slots = slots_of((word ^ lang) * SPREAD), slots_of((pairs ^ lang[:-1]) * SPREAD)
-    return words, word_slots, pair_slots, words.pieces[:-1] == words.pieces[1:]
-
-
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_blocks(batches, 1):
-        _, word_slots, pair_slots, together = _block_slots(rows)
-        slots, counts = np.unique(np.concatenate([word_slots, pair_slots[together]]), return_counts=True)
+    run = word = hash_words(words.vocabulary)[words.codes]
+    possible = np.ones(len(word), bool)
+    for length in range(1, longest + 1):
+        if length > 1:
+            run = run[:-1] * np.uint64(3) + word[length - 1 :] + np.uint64(1)
+            possible = known[:-1] & known[1:] & (words.pieces[: len(run)] == words.pieces[length - 1 :])
+        slots = slots_of((run ^ lang[: len(run)]) * SPREAD)
+        known = possible if frequent is None else possible & in_set(frequent, slots)
+        yield slots, possible, known
+
+
+def _count_slots(
+    batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None, lengths: tuple[int, ...]
+) -> Iterator[pa.RecordBatch]:
+    for rows in text_blocks(batches, 1, BLOCK_BYTES):
+        runs = enumerate(_runs(rows, split_words(rows.column(1), PIECE_ENDS), frequent, max(lengths)), 1)
+        found = [slots[possible] for length, (slots, possible, _) in runs if length in lengths]
+        slots, counts = np.unique(np.concatenate(found), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts)], names=["slot", "count"])
 
 
-def _frequent_slots(texts: DataFrame, least_count: int) -> np.ndarray:
-    """The set of words and pairs that may reach the count."""
-    counts = texts.mapInArrow(_count_slots, "slot int, count long").groupBy("slot").agg(F.sum("count").alias("count"))
-    return slot_set(counts.where(F.col("count") >= least_count))
+def _frequent_slots(texts: DataFrame, least_count: int, most_words: int) -> np.ndarray:
+    """The set of runs of up to `most_words` words that may reach the count."""
+    context, frequent, sent = texts.sparkSession.sparkContext, None, None
+    for lengths in [(1, 2), *((length,) for length in range(3, most_words + 1))]:
+        counts = texts.mapInArrow(lambda b: _count_slots(b, sent and sent.value, lengths), "slot int, count long")
+        counts = counts.groupBy("slot").agg(F.sum("count").alias("count")).where(F.col("count") >= least_count)
+        found = slot_set(counts)
+        frequent = found if frequent is None else frequent | found
+        sent = context.broadcast(frequent)
+    return frequent
 
 
 def _windows(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, most_words: int) -> Iterator[pa.RecordBatch]:
     """Distinct windows of each block with their counts; a rare word opens an empty one."""
-    for rows in text_blocks(batches, 1):
-        words, word_slots, pair_slots, together = _block_slots(rows)
+    for rows in text_blocks(batches, 1, BLOCK_BYTES):
+        words = split_words(rows.column(1), PIECE_ENDS)
         if not len(words.codes):
             continue
         langs = rows.column(0).dictionary_encode()
         lang = langs.indices.to_numpy()[words.rows]
-        goes_on = np.append(together & in_set(frequent, pair_slots), False)
-        open_ = in_set(frequent, word_slots)
         columns, window = [], lang.astype(np.int64)
-        for ahead in range(most_words):
-            column = np.full(len(open_), -1)
-            column[: len(open_) - ahead] = words.codes[ahead:]
-            column[~open_] = -1
+        for _, _, known in _runs(rows, words, frequent, most_words):
+            column = np.full(len(window), -1)
+            column[: len(known)][known] = words.codes[len(columns) :][known]
             columns.append(column)
             window = pd.factorize(window * (len(words.vocabulary) + 1) + column + 1)[0]
-            open_ = open_ & np.append(goes_on[ahead:], np.zeros(min(ahead, len(open_)), bool))
         first = np.empty(window.max() + 1, np.int64)
         first[window[::-1]] = np.arange(len(window))[::-1]
         yield pa.RecordBatch.from_arrays(
@@ -93,7 +109,7 @@ def count_phrases(docs: DataFrame, least_count: int = 30, most_words: int = 4) -
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select("lang", "text")
-    frequent = spark.sparkContext.broadcast(_frequent_slots(texts, least_count))
+    frequent = spark.sparkContext.broadcast(_frequent_slots(texts, least_count, most_words))
     names = [f"w{i + 1}" for i in range(most_words)]
     schema = ", ".join(["lang string", *(f"{name} string" for name in names), "count long"])
     windows = texts.mapInArrow(lambda batches: _windows(batches, frequent.value, most_words), schema)
