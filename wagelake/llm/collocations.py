@@ -113,6 +113,8 @@ def count_phrases(docs: DataFrame, least_count: int = 30, most_words: int = 4) -
     names = [f"w{i + 1}" for i in range(most_words)]
     schema = ", ".join(["lang string", *(f"{name} string" for name in names), "count long"])
     windows = texts.mapInArrow(lambda batches: _windows(batches, frequent.value, most_words), schema)
+    # Equal windows meet first, so ROLLUP repeats each distinct one, not each block's.
+    windows = windows.groupBy("lang", *names).agg(F.sum("count").alias("count"))
     length = most_words - F.length(F.replace(F.bin(F.grouping_id()), F.lit("0"), F.lit("")))
     totals = windows.rollup("lang", *names).agg(F.sum("count").alias("count"), length.alias("length"))
     # A null among the words that a sum is taken by is padding: no phrase of that length.
