@@ -24,7 +24,7 @@ from wagelake.session import ship_package
 
 SAMPLES = 64
 # Texts are worked off in blocks of about so many bytes, which bounds memory.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 SLICE = 1 << 14
 
 
