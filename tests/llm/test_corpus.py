@@ -108,6 +108,21 @@ def test_values_beside_other_digits_are_replaced(spark):
         assert (row.text, row.n) == (expected, len(cases[text]))
 
 
+def test_grouping_and_punctuation_keep_values_linked(spark):
+    # Made-up values, each written in several ways.
+    written = [
+        ("card", ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]),
+        ("phone", ["212-555-0100", "(212) 555-0100", "212.555.0100"]),
+        ("secret", ["password=abc123def", "password=abc123def,", "(password=abc123def).", "password=abc123def; "]),
+    ]
+    docs = spark.createDataFrame([(kind, f"x {text}") for kind, texts in written for text in texts], "kind string, text string")
+    found = {}
+    for row in pseudonyms.pseudonymise(docs, "key", count_column="n").collect():
+        assert row.n == 1
+        found.setdefault(row.kind, set()).add("".join(c for c in row.text if c.isalnum()))
+    assert {kind: len(values) for kind, values in found.items()} == {"card": 1, "phone": 1, "secret": 1}
+
+
 def test_different_dates_get_different_pseudonyms(spark):
     days = spark.range(73049).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     after = pseudonyms.pseudonymise(days.sample(0.02, 1), "key")

@@ -37,7 +37,8 @@ ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 DATE = r"(?<![\d-])(?:19|20)\d{2}-[01]\d-[0-3]\d(?![\d-])"
 # The name before the value, which stays: password=, token: ", AKIA.
 SECRET_NAME = r"(?:(?:[Pp]assword|PASSWORD|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Aa]pi_?[Kk]ey|API_KEY)\s{0,3}[=:]\s{0,3}[\"']?|\bAKIA)"
-SECRET = SECRET_NAME + r"[!#-&(-~]{6,}"
+# Punctuation that closes a sentence or bracket after the value is not part of it.
+SECRET = SECRET_NAME + r"[!#-&(-~]{6,}(?<![.,;:!?)\]}>])"
 # Every value holds one of these characters; most texts hold none of them.
 HINT = r"[0-9@=:]|AKIA"
 
@@ -119,16 +120,31 @@ def _card_digits(value: Column) -> Column:
     return F.regexp_replace(value, r"[ -]", "")
 
 
+def _with_digits(value: Column, change: Callable[[Column], Column]) -> Column:
+    """`value` with its digits changed as one number, whatever stands between them."""
+
+    def put_back(digits: Column) -> Column:
+        def character(old: Column, position: Column) -> Column:
+            number = F.length(F.regexp_replace(F.substring(value, F.lit(1), position + 1), "[^0-9]", ""))
+            return F.when(old.between("0", "9"), F.substring(digits, number, F.lit(1))).otherwise(old)
+
+        return F.array_join(F.transform(F.split(value, ""), character), "")
+
+    return _let(_let(F.regexp_replace(value, "[^0-9]", ""), change), put_back)
+
+
 def _other_card(value: Column, key: str) -> Column:
     """Permutes all digits after the first and renews the check digit."""
-    classes = F.concat(F.lit("."), F.substring(_classes(value), F.lit(2), F.length(value) - 2), F.lit("."))
 
-    def checked(permuted_value: Column) -> Column:
-        body = F.substring(permuted_value, F.lit(1), F.length(permuted_value) - 1)
-        check = F.pmod(-_luhn_sum(F.concat(_card_digits(body), F.lit("0"))), F.lit(10))
-        return F.concat(body, check.cast("string"))
+    def checked(permuted_digits: Column) -> Column:
+        body = F.substring(permuted_digits, F.lit(1), F.length(permuted_digits) - 1)
+        return F.concat(body, F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
+
+    def changed(digits: Column) -> Column:
+        classes = F.concat(F.lit("."), F.repeat(F.lit("d"), F.length(digits) - 2), F.lit("."))
+        return _let(_permuted_text(digits, classes, key, "card"), checked)
 
-    return _let(_permuted_text(value, classes, key, "card"), checked)
+    return _with_digits(value, changed)
 
 
 def _other_address(value: Column, key: str) -> Column:
@@ -147,7 +163,7 @@ def _other_date(value: Column, key: str) -> Column:
 
 def _other_phone(value: Column, key: str) -> Column:
     """Area and exchange codes keep a first digit from 2 to 9."""
-    return _permuted_text(value, F.regexp_replace(_classes(value), r"d(?=dd(?!d))(?<!dd)", "n"), key, "phone")
+    return _with_digits(value, lambda digits: _permuted_text(digits, F.lit("nddndddddd"), key, "phone"))
 
 
 def _other_email(value: Column, key: str) -> Column:
@@ -222,9 +238,10 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_col
 
     Found are e-mail addresses, IPv4 addresses, ISO dates from 1900 to 2099,
     US social security and phone numbers, card numbers with a right check
-    digit (unbroken or grouped as on cards), and passwords, tokens and keys written after their name. Numbers
-    that fail their check, all other text, null and empty texts, and the other
-    columns stay as they are. `count_column` adds the number of values
+    digit (unbroken or grouped as on cards), and passwords, tokens and keys
+    written after their name. Cards and phone numbers get the same new digits
+    however they are grouped. Numbers that fail their check, all other text, null
+    and empty texts, and the other columns stay as they are. `count_column` adds the number of values
     replaced (0 for a null text).
     """
     pattern = "|".join(kind.pattern for kind in KINDS)
