@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,11 +95,16 @@ def _windows(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, most_words
             window = pd.factorize(window * (len(words.vocabulary) + 1) + column + 1)[0]
         first = np.empty(window.max() + 1, np.int64)
         first[window[::-1]] = np.arange(len(window))[::-1]
+        # Padding adds nothing to the text of a window.
+        spaced = pa.concat_arrays([pc.binary_join_element_wise(" ", words.vocabulary, ""), pa.array([""])])
+        found = [spaced.take(pa.array(column[first] % len(spaced))) for column in columns]
         yield pa.RecordBatch.from_arrays(
-            [langs.dictionary.take(pa.array(lang[first]))]
-            + [words.vocabulary.take(pa.array(c[first], mask=c[first] < 0)) for c in columns]
-            + [pa.array(np.bincount(window))],
-            names=["lang", *(f"w{i + 1}" for i in range(most_words)), "count"],
+            [
+                langs.dictionary.take(pa.array(lang[first])),
+                pc.utf8_slice_codeunits(pc.binary_join_element_wise(*found, ""), 1),
+                pa.array(np.bincount(window)),
+            ],
+            names=["lang", "window", "count"],
         )
 
 
@@ -111,10 +117,13 @@ def count_phrases(docs: DataFrame, least_count: int = 30, most_words: int = 4) -
     texts = docs.select("lang", "text")
     frequent = spark.sparkContext.broadcast(_frequent_slots(texts, least_count, most_words))
     names = [f"w{i + 1}" for i in range(most_words)]
-    schema = ", ".join(["lang string", *(f"{name} string" for name in names), "count long"])
-    windows = texts.mapInArrow(lambda batches: _windows(batches, frequent.value, most_words), schema)
+    windows = texts.mapInArrow(
+        lambda batches: _windows(batches, frequent.value, most_words), "lang string, window string, count long"
+    )
     # Equal windows meet first, so ROLLUP repeats each distinct one, not each block's.
-    windows = windows.groupBy("lang", *names).agg(F.sum("count").alias("count"))
+    windows = windows.groupBy("lang", "window").agg(F.sum("count").alias("count"))
+    words = F.split(F.nullif("window", F.lit("")), " ")
+    windows = windows.select("lang", *(F.get(words, F.lit(i)).alias(name) for i, name in enumerate(names)), "count")
     length = most_words - F.length(F.replace(F.bin(F.grouping_id()), F.lit("0"), F.lit("")))
     totals = windows.rollup("lang", *names).agg(F.sum("count").alias("count"), length.alias("length"))
     # A null among the words that a sum is taken by is padding: no phrase of that length.
