@@ -179,6 +179,50 @@ def test_language_model_counts_and_improves_on_word_counts(spark, monkeypatch):
     assert {r.score for r in ngrams.score_texts(docs, F.lit(False)).collect()} == {0.0}
 
 
+def test_language_model_equals_a_brute_force_model(spark, monkeypatch):
+    """Every predecessor has its own counts, however rare or frequent words and pairs are."""
+    monkeypatch.setattr(ngrams, "TASK_WORDS", 300)
+    rng = random.Random(11)
+    rows = [(900, None), (901, ""), (902, "never seen words"), (903, "w1 " * 500)]
+    for i in range(160):
+        rows.append((i, " ".join(f"w{int(rng.paretovariate(0.7)) % 400}" for _ in range(rng.randrange(30)))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
+    split = {i: (t or "").split() for i, t in rows}
+    pairs = Counter(p for i, words in split.items() if i < 120 for p in zip([None, *words], [*words, ""]))
+    words, followed = Counter(), Counter()
+    for (before, word), times in pairs.items():
+        words[word] += times
+        followed[before] += times
+    total, equal = sum(words.values()), 1 / (len(words) + 1)
+
+    def bucket(before):
+        return math.ceil(math.log2(max(followed[before], 1) + 1))
+
+    weights = {bucket(before): [1 / 3] * 3 for before in followed}
+    for _ in range(60):
+        sums = {key: [0.0] * 3 for key in weights}
+        for (before, word), times in pairs.items():
+            mix = weights[bucket(before)]
+            parts = [mix[0] * (times - 1) / max(followed[before] - 1, 1), mix[1] * (words[word] - 1) / (total - 1), mix[2] * equal]
+            for at, part in enumerate(parts):
+                sums[bucket(before)][at] += times * part / sum(parts)
+        weights = {key: [value / sum(values) for value in values] for key, values in sums.items()}
+
+    def score(text):
+        result = 0.0
+        for before, word in zip([None, *text], [*text, ""]):
+            mix = weights[bucket(before)]
+            result += math.log10(mix[0] * pairs[before, word] / max(followed[before], 1) + mix[1] * words[word] / total + mix[2] * equal)
+        return result
+
+    for share in (1 / 65536, 0.02, 2):  # all, some and no words and pairs are known to every task
+        monkeypatch.setattr(ngrams, "FREQUENT_SHARE", share)
+        found = {r.doc_id: r.score for r in ngrams.score_texts(docs, docs.doc_id < 120).collect()}
+        assert found.keys() == split.keys()
+        for i, text in split.items():
+            assert math.isclose(found[i], score(text), rel_tol=0.01), (share, i)
+
+
 def test_toxic_documents_are_told_apart_with_offsets(spark):
     rng = random.Random(8)
     rows = []

@@ -3,25 +3,26 @@
 The probability of a word after its predecessor is mixed from three estimates:
 the pair's share among what follows the predecessor, the word's share of all
 words, and an equal share for every word. The mixture weights depend on how
-frequent the predecessor is, and are learned by expectation-maximisation on
+often the predecessor occurs, and are learned by expectation-maximisation on
 counts from which the occurrence being predicted is deleted, so that every
 training word serves as held-out data once.
 
 Counts and texts meet by word: each task holds the counts of some of the words
-and scores all their occurrences, and a document's parts are added up. Frequent
-words are split further by predecessor. Only words that make up at least one
-in 2^16 of all words are known everywhere, which are 2^16 at most; as
-predecessors, the others share one row of counts.
+and scores all their occurrences, and a document's parts are added up. A join
+brings each task the counts of the predecessors it meets. Words and pairs that
+make up at least one in 2^16 of all words, 2^16 at most of either, are known to
+every task, so that their occurrences can be spread over all tasks.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -31,41 +32,46 @@ from wagelake.llm.text import byte_texts, lower_words
 from wagelake.session import ship_package
 
 FREQUENT_SHARE = 1 / 65536
-# Bits of a predecessor's number, and of a word's hash above it in a long.
-CONTEXT_BITS, WORD_BITS = 17, 46
-FIRST, RARE, FREQUENT = 0, 1, 2  # predecessors: none, any rare word, frequent words from here on
+# Predecessors: the start of a text, frequent words by number from here on, and
+# other words by their hash, which is never below `FIRST_HASH`.
+START, FREQUENT, CODE_BITS = 0, 1, 17
+FIRST_HASH = 1 << CODE_BITS
 END_WORD = 1  # the hash that stands for the end of a text
 # Words handled at a time, and per task that holds counts.
-CHUNK_WORDS, TASK_WORDS = 1_000_000, 4_000_000
+CHUNK_WORDS, TASK_WORDS = 1_000_000, 2_500_000
 # What each task adds up for the texts of a chunk.
 SUMS = ["row", "n_tokens", "n_known", "base", "score"]
 # Steps per factor of two in which estimates are tallied for the weights.
 STEPS = 4
+BUCKETS = 64  # of predecessors, one per factor of two in their counts
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Totals and frequent words of the training texts."""
+    """Totals, frequent words and frequent pairs of the training texts."""
 
     tokens: int
     distinct: int
     texts: int
     words: np.ndarray  # hashes of frequent words, rising
     counts: np.ndarray
+    pairs: np.ndarray  # numbers of frequent pairs, rising
+    pair_counts: np.ndarray
 
-    def context_counts(self) -> np.ndarray:
-        """How often each predecessor is followed by something."""
-        rare = self.tokens - self.texts - int(self.counts[self.words != END_WORD].sum())
-        return np.concatenate([[self.texts, rare], self.counts]).astype(float)
-
-    def buckets(self) -> np.ndarray:
-        """Bucket of each predecessor, by the order of magnitude of its share."""
-        share = self.context_counts() / max(self.tokens, 1)
-        return np.clip(np.ceil(-np.log2(np.maximum(share, 2.0**-16))), 0, 16).astype(int)
+    def find_pairs(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where pairs are among the frequent ones, and whether they are there."""
+        at, frequent = _find(self.words, words)
+        at, there = _find(self.pairs, at << CODE_BITS | np.minimum(before, FIRST_HASH - 1))
+        return at, there & frequent & (before < FIRST_HASH)
 
 
 def word_hash(word: bytes) -> int:
-    return max(xxhash.xxh64_intdigest(word) >> (64 - WORD_BITS), END_WORD + 1)
+    return max(xxhash.xxh64_intdigest(word) >> 1, FIRST_HASH)
+
+
+def bucket_of(followed: np.ndarray) -> np.ndarray:
+    """Bucket of predecessors by the order of magnitude of their counts; 0: never seen."""
+    return np.ceil(np.log2(followed + 1.0)).astype(np.int64)
 
 
 def _find(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,13 +101,16 @@ def unpack(packed: bytes) -> list[np.ndarray]:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[list[bytes]]]]:
-    """Row numbers and words of texts, about `CHUNK_WORDS` words at a time."""
+    """Row numbers and words of texts, about `CHUNK_WORDS` words at a time; longer texts come alone."""
     rows, texts, total = [], [], 0
     for batch in batches:
         for at in range(0, len(batch), 256):
             part = batch.slice(at, 256)
             for row, text in zip(part.column(0).to_pylist(), byte_texts(part.column(1))):
                 words = lower_words(text)
+                if rows and len(words) >= CHUNK_WORDS:
+                    yield rows, texts
+                    rows, texts, total = [], [], 0
                 rows.append(row)
                 texts.append(words)
                 total += len(words) + 1
@@ -120,103 +129,122 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["word", "count"])
 
 
-def learn_vocabulary(texts: DataFrame) -> Vocabulary:
-    counts = texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    counts = counts.checkpoint()
+def learn_vocabulary(counts: DataFrame) -> Vocabulary:
+    """Totals and frequent words of (word, count) rows; frequent pairs come later."""
     tokens, distinct, ends = counts.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == END_WORD, F.col("count"))), F.lit(0))
     ).first()
     frequent = sorted(map(tuple, counts.where(F.col("count") >= tokens * FREQUENT_SHARE).collect()))
-    columns = np.array(frequent, np.int64).reshape(-1, 2)
-    return Vocabulary(tokens, distinct, ends, columns[:, 0], columns[:, 1])
+    columns, none = np.array(frequent, np.int64).reshape(-1, 2), np.zeros(0, np.int64)
+    return Vocabulary(tokens, distinct, ends, columns[:, 0], columns[:, 1], none, none)
 
 
-def _occurrences(texts: list[list[bytes]], vocabulary: Vocabulary, parts: int, by_text: bool):
-    """Per part: word hashes, predecessors, (texts,) and how often they occur.
+def _occurrences(texts: list[list[bytes]], vocabulary: Vocabulary, parts: int, chunk: int | None = None):
+    """Per part: word hashes, predecessors, texts (if `chunk` is given), and how often they occur.
 
-    Sorted by word, predecessor and text.
+    Sorted by word. The pairs of a frequent word are spread over parts; those of
+    a frequent pair in texts go to another part from every chunk.
     """
     flat = [word for words in texts for word in words]
     known = {word: at for at, word in enumerate(set(flat))}
     hashes = np.append(np.fromiter(map(word_hash, known), np.int64, len(known)), END_WORD)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    ends = np.cumsum(lengths) - 1
-    codes = np.full(int(lengths.sum()), len(known))
-    inside = np.ones(len(codes), bool)
-    inside[ends] = False
-    codes[inside] = np.fromiter(map(known.__getitem__, flat), np.int64, len(flat))
-    at, frequent = _find(vocabulary.words, hashes)
-    contexts = np.where(frequent, at + FREQUENT, RARE)
-    before = np.empty(len(codes), np.int64)
-    before[1:] = contexts[codes[:-1]]
-    before[ends - lengths + 1] = FIRST
     order = np.argsort(hashes)
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
-    text_bits = int(len(texts)).bit_length()
-    keys = (rank[codes] << CONTEXT_BITS | before) << text_bits
-    if by_text:
+    hashes = hashes[order]
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    ends = np.cumsum(lengths) - 1
+    ranks = np.full(int(lengths.sum()), rank[-1])
+    inside = np.ones(len(ranks), bool)
+    inside[ends] = False
+    ranks[inside] = rank[np.fromiter(map(known.__getitem__, flat), np.int64, len(flat))]
+    before = np.append(0, ranks[:-1] + 1)
+    before[ends - lengths + 1] = 0
+    word_bits, text_bits = len(hashes).bit_length(), len(texts).bit_length() if chunk is not None else 0
+    keys = (ranks << word_bits | before) << text_bits
+    if chunk is not None:
         keys |= np.repeat(np.arange(len(texts)), lengths)
     keys.sort()
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     counts, keys = np.diff(np.append(starts, len(keys))), keys[starts]
-    own = keys & ((1 << text_bits) - 1)
-    before, ranks = keys >> text_bits & ((1 << CONTEXT_BITS) - 1), keys >> (text_bits + CONTEXT_BITS)
-    words = hashes[order][ranks]
-    spread = np.where(frequent[order][ranks], before * 7919, 0)
-    part = ((words + spread) % parts).astype(np.int32)
+    own, keys = keys & ((1 << text_bits) - 1), keys >> text_bits
+    at, frequent = _find(vocabulary.words, hashes)
+    codes = np.append(START, np.where(frequent, at + FREQUENT, hashes))
+    ranks, before = keys >> word_bits, codes[keys & ((1 << word_bits) - 1)]
+    words = hashes[ranks]
+    spread = np.where(frequent[ranks], before * 7919, 0)
+    if chunk is not None:
+        spread += np.where(vocabulary.find_pairs(words, before)[1], chunk % parts, 0)
+    part = ((words % parts + spread % parts) % parts).astype(np.int32)
     by_part = np.argsort(part, kind="stable")
-    bounds = np.searchsorted(part[by_part], np.arange(parts + 1))
-    for number in range(parts):
-        rows = by_part[bounds[number] : bounds[number + 1]]
-        if len(rows):
-            yield number, [words[rows], before[rows], *([own[rows]] if by_text else []), counts[rows]]
+    bounds = np.flatnonzero(np.append(True, np.diff(part[by_part]) > 0))
+    for rows in np.split(by_part, bounds[1:]):
+        yield int(part[rows[0]]), [words[rows], before[rows], *([own[rows]] if chunk is not None else []), counts[rows]]
 
 
+@dataclass(frozen=True)
 class _Counts:
-    """Training counts of one part: of pairs, and of the words in them."""
-
-    def __init__(self, vocabulary: Vocabulary, blocks: list[bytes]):
+    """Training counts of one part: of pairs, of the words in them, and of rare predecessors."""
+
+    pairs: np.ndarray  # place of the word times the number of predecessors, plus place of the predecessor
+    pair_counts: np.ndarray
+    words: np.ndarray
+    word_counts: np.ndarray
+    before: np.ndarray
+    rare: np.ndarray
+    rare_counts: np.ndarray
+
+    @classmethod
+    def merge(cls, blocks: list[bytes], rare: np.ndarray, rare_counts: np.ndarray) -> _Counts:
         columns = [unpack(block) for block in blocks] or [[np.zeros(0, np.int64)] * 3]
         words, before, counts = (np.concatenate(column) for column in zip(*columns))
-        keys = words << CONTEXT_BITS | before
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
-        self.pairs, self.pair_counts = keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
-        words = self.pairs >> CONTEXT_BITS
-        starts = np.flatnonzero(np.append(True, words[1:] != words[:-1])) if len(words) else starts
-        self.words, self.word_counts = words[starts], np.add.reduceat(self.pair_counts, starts) if len(words) else counts
-        # Frequent words are spread over parts; their totals are known.
-        at, frequent = _find(vocabulary.words, self.words)
-        if len(vocabulary.words):
-            self.word_counts = np.where(frequent, vocabulary.counts[at], self.word_counts)
-        self.vocabulary = vocabulary
-
-    def of_words(self, words: np.ndarray) -> np.ndarray:
-        """Counts of words; a frequent one may have no training pair in this part."""
+        words, word_at = np.unique(words, return_inverse=True)
+        before, before_at = np.unique(before, return_inverse=True)
+        pairs, pair_at = np.unique(word_at * len(before) + before_at, return_inverse=True)
+        # Sums of whole numbers are exact in doubles up to 2^53.
+        pair_counts = np.bincount(pair_at, counts, len(pairs)).astype(np.int64)
+        word_counts = np.bincount(word_at, counts, len(words)).astype(np.int64)
+        rare, first = np.unique(rare, return_index=True)
+        return cls(pairs, pair_counts, words, word_counts, before, rare, rare_counts[first])
+
+    def of_words(self, words: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+        """Counts of words; those of a frequent word are spread over parts, but its total is known."""
         total = np.zeros(len(words), np.int64)
-        for known, counts in ((self.words, self.word_counts), (self.vocabulary.words, self.vocabulary.counts)):
+        for known, counts in ((self.words, self.word_counts), (vocabulary.words, vocabulary.counts)):
             at, there = _find(known, words)
             total[there] = counts[at[there]]
         return total
 
-    def of_pairs(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
-        at, there = _find(self.pairs, words << CONTEXT_BITS | before)
+    def of_predecessors(self, before: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+        """How often predecessors are followed by something."""
+        at, there = _find(self.rare, before)
+        total = np.zeros(len(before), np.int64)
+        total[there] = self.rare_counts[at[there]]
+        frequent = before < FIRST_HASH
+        total[frequent] = np.append(vocabulary.texts, vocabulary.counts)[before[frequent]]
+        return total
+
+    def of_pairs(self, words: np.ndarray, before: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+        (word_at, has_word), (before_at, has_before) = _find(self.words, words), _find(self.before, before)
+        at, there = _find(self.pairs, word_at * len(self.before) + before_at)
+        there &= has_word & has_before
         total = np.zeros(len(words), np.int64)
         total[there] = self.pair_counts[at[there]]
+        at, there = vocabulary.find_pairs(words, before)
+        total[there] = vocabulary.pair_counts[at[there]]
         return total
 
 
-def _tally(counts: _Counts) -> list[np.ndarray]:
+def _tally(counts: _Counts, vocabulary: Vocabulary) -> list[np.ndarray]:
     """Deleted estimates of all training pairs: bucket, steps above an equal
     share for the pair and for the word (-1: none left), and occurrences."""
-    vocabulary, before = counts.vocabulary, counts.pairs & ((1 << CONTEXT_BITS) - 1)
+    word_at, before_at = np.divmod(counts.pairs, max(len(counts.before), 1))
+    followed = counts.of_predecessors(counts.before, vocabulary)[before_at]
     equal = 1 / (vocabulary.distinct + 1)
-    pair = (counts.pair_counts - 1) / np.maximum(vocabulary.context_counts()[before] - 1, 1)
-    word = (counts.of_words(counts.pairs >> CONTEXT_BITS) - 1) / max(vocabulary.tokens - 1, 1)
+    pair = (counts.pair_counts - 1) / np.maximum(followed - 1, 1)
+    word = (counts.of_words(counts.words, vocabulary)[word_at] - 1) / max(vocabulary.tokens - 1, 1)
     steps = [np.where(p > 0, np.rint(np.log2(np.maximum(p / equal, 2.0**-20)) * STEPS) + 20 * STEPS, -1) for p in (pair, word)]
-    keys = np.stack([vocabulary.buckets()[before], *steps]).astype(np.int64)
+    keys = np.stack([bucket_of(followed), *steps]).astype(np.int64)
     found, index = np.unique(keys, axis=1, return_inverse=True)
     return [*found, np.bincount(index.ravel(), counts.pair_counts, found.shape[1]).astype(np.int64)]
 
@@ -225,26 +253,28 @@ def fit_weights(tally: np.ndarray, rounds: int = 60) -> np.ndarray:
     """Mixture weights (pair, word, equal share) per bucket.
 
     `tally` has rows of bucket, the two steps, and occurrences. A bucket without
-    any starts, and stays, at equal weights.
+    any starts, and stays, at equal weights. A predecessor that was never seen
+    has no pairs, so its bucket mixes the other two estimates as for one seen once.
     """
-    weights = np.full((17, 3), 1 / 3)
+    weights = np.full((BUCKETS, 3), 1 / 3)
     if not len(tally):
         return weights
     bucket, seen = tally[:, 0], tally[:, 3].astype(float)
     steps = tally[:, 1:3]
     odds = np.concatenate([np.where(steps >= 0, 2.0 ** (steps / STEPS - 20), 0.0), np.ones((len(tally), 1))], axis=1)
-    totals = np.bincount(bucket, seen, 17)
+    totals = np.bincount(bucket, seen, BUCKETS)
     for _ in range(rounds):
         parts = weights[bucket] * odds
         parts *= (seen / parts.sum(axis=1))[:, None]
-        sums = np.stack([np.bincount(bucket, column, 17) for column in parts.T], axis=1)
+        sums = np.stack([np.bincount(bucket, column, BUCKETS) for column in parts.T], axis=1)
         weights = np.where(totals[:, None] > 0, sums / np.maximum(totals, 1)[:, None], weights)
     # An equal share of every word keeps all probabilities above zero.
     weights = np.maximum(weights, [0, 0, 1e-6])
+    weights[0] = weights[1] * [0, 1, 1]
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, bytes]]:
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, bytes]]:
     for batch in batches:
         for row in zip(*(batch.column(at) for at in range(3))):
             yield tuple(value.as_py() for value in row)
@@ -269,77 +299,100 @@ def score_texts(docs: DataFrame, is_training: Column, id_column: str = "doc_id",
         F.col(id_column).alias("id"),
     )
     training = rows.where("training").select("row", "text")
-    vocabulary = learn_vocabulary(training)
+    word_counts = training.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")).checkpoint()
+    vocabulary = learn_vocabulary(word_counts)
     parts = max(1, -(-vocabulary.tokens // TASK_WORDS))
+    frequent_from = vocabulary.tokens * FREQUENT_SHARE
+
+    def rare_predecessors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _chunks(batches):
+            for part, (_, before, _) in _occurrences(texts, vocabulary, parts):
+                rare = np.unique(before[before >= FIRST_HASH])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rare), part, np.int32)), pa.array(rare)], names=["part", "word"])
 
     def pair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _chunks(batches):
-            found = list(_occurrences(texts, vocabulary, parts, by_text=False))
+            found = list(_occurrences(texts, vocabulary, parts))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([n for n, _ in found], pa.int32()), pa.array([pack(*c) for _, c in found], pa.binary())], names=["part", "block"]
             )
 
-    def merge_pairs(table: pa.Table) -> pa.Table:
-        counts = _Counts(vocabulary, table["block"].to_pylist())
-        block = pack(counts.pairs >> CONTEXT_BITS, counts.pairs & ((1 << CONTEXT_BITS) - 1), counts.pair_counts)
-        names = ["bucket", "pair", "word", "seen"]
-        tally = pa.StructArray.from_arrays([pa.array(column) for column in _tally(counts)], names)
-        tallies = pa.ListArray.from_arrays(pa.array([0, len(tally)], pa.int32()), tally)
-        return pa.table({"part": table["part"][:1], "block": pa.array([block], pa.binary()), "tally": tallies})
-
-    merged = (
+    def learn_part(table: pa.Table) -> pa.Table:
+        rare = table.filter(pc.is_null(table["block"]))
+        counts = _Counts.merge(table["block"].drop_null().to_pylist(), rare["word"].to_numpy(), rare["count"].to_numpy())
+        tally = pa.StructArray.from_arrays([pa.array(column) for column in _tally(counts, vocabulary)], ["bucket", "pair", "word", "seen"])
+        often = np.flatnonzero(counts.pair_counts >= frequent_from)
+        word_at, before_at = np.divmod(counts.pairs[often], max(len(counts.before), 1))
+        numbers = _find(vocabulary.words, counts.words[word_at])[0] << CODE_BITS | counts.before[before_at]
+        frequent = pa.StructArray.from_arrays([pa.array(numbers), pa.array(counts.pair_counts[often])], ["pair", "count"])
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in (tally, frequent)]
+        block = pack(*(getattr(counts, field.name) for field in fields(counts)))
+        return pa.table([table["part"][:1], pa.array([block], pa.binary()), *lists], names=["part", "block", "tally", "frequent"])
+
+    followed = rows.mapInArrow(rare_predecessors, "part int, word long").join(word_counts, "word")
+    learned = (
         training.mapInArrow(pair_blocks, "part int, block binary")
+        .unionByName(followed, allowMissingColumns=True)
         .groupBy("part")
-        .applyInArrow(merge_pairs, "part int, block binary, tally array<struct<bucket: long, pair: long, word: long, seen: long>>")
+        .applyInArrow(
+            learn_part,
+            "part int, block binary, tally array<struct<bucket: long, pair: long, word: long, seen: long>>, "
+            "frequent array<struct<pair: long, count: long>>",
+        )
         .checkpoint()
     )
-    tally = merged.select(F.inline("tally")).groupBy("bucket", "pair", "word").agg(F.sum("seen")).collect()
+    tally = learned.select(F.inline("tally")).groupBy("bucket", "pair", "word").agg(F.sum("seen")).collect()
     weights = fit_weights(np.array([tuple(row) for row in tally], np.int64).reshape(-1, 4))
+    frequent = np.array(sorted(map(tuple, learned.select(F.inline("frequent")).collect())), np.int64).reshape(-1, 2)
+    vocabulary = replace(vocabulary, pairs=frequent[:, 0], pair_counts=frequent[:, 1])
 
     def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for numbers, texts in _chunks(batches):
-            found = list(_occurrences(texts, vocabulary, parts, by_text=True))
-            own = np.array(numbers, np.int64)
+            numbers, found = np.array(numbers, np.int64), []
+            for part, (words, before, own, times) in _occurrences(texts, vocabulary, parts, numbers[0]):
+                own, at = np.unique(own, return_inverse=True)
+                found.append((part, pack(words, before, at, times, numbers[own])))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([n for n, _ in found], pa.int32()),
-                    pa.array([True] * len(found)),
-                    pa.array([pack(*columns, own) for _, columns in found], pa.binary()),
+                    pa.array([part for part, _ in found], pa.int32()),
+                    pa.array([numbers[0]] * len(found), pa.int64()),
+                    pa.array([block for _, block in found], pa.binary()),
                 ],
-                names=["part", "texts", "block"],
+                names=["part", "chunk", "block"],
             )
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, counts = None, None
-        followed, mix = vocabulary.context_counts(), weights[vocabulary.buckets()]
-        for number, is_text, block in _by_part(batches):
+        for number, chunk, block in _by_part(batches):
             if number != part:
-                part, counts = number, _Counts(vocabulary, [] if is_text else [block])
-            if not is_text:
+                # Counts come before texts; a part of frequent pairs alone may have none.
+                part, counts = number, _Counts(*unpack(block)) if chunk is None else _Counts.merge([], *[np.zeros(0, np.int64)] * 2)
+            if chunk is None:
                 continue
             words, before, text, times, own = unpack(block)
-            word, pair = counts.of_words(words), counts.of_pairs(words, before)
+            word, pair = counts.of_words(words, vocabulary), counts.of_pairs(words, before, vocabulary)
+            followed = counts.of_predecessors(before, vocabulary)
+            mix = weights[bucket_of(followed)]
             chance = (
-                mix[before, 0] * pair / np.maximum(followed[before], 1)
-                + mix[before, 1] * word / max(vocabulary.tokens, 1)
-                + mix[before, 2] / (vocabulary.distinct + 1)
+                mix[:, 0] * pair / np.maximum(followed, 1)
+                + mix[:, 1] * word / max(vocabulary.tokens, 1)
+                + mix[:, 2] / (vocabulary.distinct + 1)
             )
             values = (times, times * (word > 0.0), times * np.log10(word + 0.5), times * np.log10(chance))
             sums = [np.bincount(text, value, len(own)) for value in values]
-            some = sums[0] > 0
-            lists = [pa.array([column[some]], pa.list_(pa.from_numpy_dtype(column.dtype))) for column in (own, *sums)]
-            yield pa.RecordBatch.from_arrays([pa.array(own[:1]), *lists], names=["chunk", *SUMS])
+            lists = [pa.array([column], pa.list_(pa.from_numpy_dtype(column.dtype))) for column in (own, *sums)]
+            yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), *lists], names=["chunk", *SUMS])
 
     def add_up(table: pa.Table) -> pa.Table:
         own, *sums = (table[name].combine_chunks().flatten().to_numpy() for name in SUMS)
         texts, index = np.unique(own, return_inverse=True)
         return pa.table([pa.array(texts), *(pa.array(np.bincount(index, column)) for column in sums)], names=SUMS)
 
-    blocks = rows.select("row", "text").mapInArrow(text_blocks, "part int, texts boolean, block binary")
-    blocks = blocks.unionByName(merged.select("part", F.lit(False).alias("texts"), "block"))
+    blocks = rows.select("row", "text").mapInArrow(text_blocks, "part int, chunk long, block binary")
+    blocks = blocks.unionByName(learned.select("part", F.lit(None).cast("long").alias("chunk"), "block"))
     scored = (
         blocks.repartition(parts, "part")
-        .sortWithinPartitions("part", "texts")
+        .sortWithinPartitions("part", F.col("chunk").asc_nulls_first())
         .mapInArrow(scores, "chunk long, row array<long>, " + ", ".join(f"{name} array<double>" for name in SUMS[1:]))
         .groupBy("chunk")
         .applyInArrow(add_up, "row long, " + ", ".join(f"{name} double" for name in SUMS[1:]))
