@@ -215,8 +215,9 @@ def test_language_model_equals_a_brute_force_model(spark, monkeypatch):
             result += math.log10(mix[0] * pairs[before, word] / max(followed[before], 1) + mix[1] * words[word] / total + mix[2] * equal)
         return result
 
-    for share in (1 / 65536, 0.02, 2):  # all, some and no words and pairs are known to every task
+    for share in (0, 0.005, 2):  # all, some and no words and pairs are known to every task
         monkeypatch.setattr(ngrams, "FREQUENT_SHARE", share)
+        monkeypatch.setattr(ngrams, "PAIR_SHARE", share)
         found = {r.doc_id: r.score for r in ngrams.score_texts(docs, docs.doc_id < 120).collect()}
         assert found.keys() == split.keys()
         for i, text in split.items():

@@ -7,11 +7,11 @@ often the predecessor occurs, and are learned by expectation-maximisation on
 counts from which the occurrence being predicted is deleted, so that every
 training word serves as held-out data once.
 
-Counts and texts meet by word: each task holds the counts of some of the words
-and scores all their occurrences, and a document's parts are added up. A join
-brings each task the counts of the predecessors it meets. Words and pairs that
-make up at least one in 2^16 of all words, 2^16 at most of either, are known to
-every task, so that their occurrences can be spread over all tasks.
+Every task is told the words that make up at least one in 2^20 of all words,
+which are 2^20 at most, with their counts. Each other word has a home task that
+knows its count; pairs and texts meet at the home of the rarer word in a pair.
+Only where both words of a pair are rare does a join bring in the count of the
+predecessor. Pairs of two known words are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 from wagelake.llm.text import byte_texts, lower_words
 from wagelake.session import ship_package
 
-FREQUENT_SHARE = 1 / 65536
-# Predecessors: the start of a text, frequent words by number from here on, and
-# other words by their hash, which is never below `FIRST_HASH`.
-START, FREQUENT, CODE_BITS = 0, 1, 17
+# Share of all words from which words, and pairs, are known to every task.
+FREQUENT_SHARE, PAIR_SHARE = 2.0**-20, 2.0**-16
+# Words by number: the edge of a text (its start as a predecessor, its end as a
+# word), frequent words, and other words by their hash, never below `FIRST_HASH`.
+EDGE, FREQUENT, CODE_BITS = 0, 1, 21
 FIRST_HASH = 1 << CODE_BITS
-END_WORD = 1  # the hash that stands for the end of a text
 # Words handled at a time, and per task that holds counts.
-CHUNK_WORDS, TASK_WORDS = 1_000_000, 2_500_000
+CHUNK_WORDS, TASK_WORDS = 1_000_000, 2_000_000
 # What each task adds up for the texts of a chunk.
 SUMS = ["row", "n_tokens", "n_known", "base", "score"]
 # Steps per factor of two in which estimates are tallied for the weights.
@@ -52,17 +52,15 @@ class Vocabulary:
 
     tokens: int
     distinct: int
-    texts: int
     words: np.ndarray  # hashes of frequent words, rising
-    counts: np.ndarray
-    pairs: np.ndarray  # numbers of frequent pairs, rising
+    counts: np.ndarray  # by number: of texts, then of frequent words
+    pairs: np.ndarray  # frequent pairs, rising
     pair_counts: np.ndarray
 
     def find_pairs(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where pairs are among the frequent ones, and whether they are there."""
-        at, frequent = _find(self.words, words)
-        at, there = _find(self.pairs, at << CODE_BITS | np.minimum(before, FIRST_HASH - 1))
-        return at, there & frequent & (before < FIRST_HASH)
+        at, there = _find(self.pairs, words << CODE_BITS | before)
+        return at, there & (words < FIRST_HASH) & (before < FIRST_HASH)
 
 
 def word_hash(word: bytes) -> int:
@@ -125,42 +123,42 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in _chunks(batches):
         counts = Counter(word for words in texts for word in words)
         hashes = np.fromiter(map(word_hash, counts), np.int64, len(counts))
-        columns = [np.append(hashes, END_WORD), np.append(np.fromiter(counts.values(), np.int64, len(counts)), len(texts))]
+        columns = [np.append(hashes, EDGE), np.append(np.fromiter(counts.values(), np.int64, len(counts)), len(texts))]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["word", "count"])
 
 
 def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     """Totals and frequent words of (word, count) rows; frequent pairs come later."""
-    tokens, distinct, ends = counts.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == END_WORD, F.col("count"))), F.lit(0))
+    tokens, distinct, texts = counts.agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == EDGE, F.col("count"))), F.lit(0))
     ).first()
-    frequent = sorted(map(tuple, counts.where(F.col("count") >= tokens * FREQUENT_SHARE).collect()))
-    columns, none = np.array(frequent, np.int64).reshape(-1, 2), np.zeros(0, np.int64)
-    return Vocabulary(tokens, distinct, ends, columns[:, 0], columns[:, 1], none, none)
+    frequent = counts.where((F.col("count") >= tokens * FREQUENT_SHARE) & (F.col("word") != EDGE)).toArrow().sort_by("word")
+    columns, none = [frequent[name].to_numpy() for name in ("word", "count")], np.zeros(0, np.int64)
+    return Vocabulary(tokens, distinct, columns[0], np.append(texts, columns[1]), none, none)
 
 
 def _occurrences(texts: list[list[bytes]], vocabulary: Vocabulary, parts: int, chunk: int | None = None):
-    """Per part: word hashes, predecessors, texts (if `chunk` is given), and how often they occur.
+    """Per part: words, predecessors, texts (if `chunk` is given), and how often they occur.
 
-    Sorted by word. The pairs of a frequent word are spread over parts; those of
-    a frequent pair in texts go to another part from every chunk.
+    Sorted by word. A frequent pair in texts goes to another part from every chunk.
     """
     flat = [word for words in texts for word in words]
     known = {word: at for at, word in enumerate(set(flat))}
-    hashes = np.append(np.fromiter(map(word_hash, known), np.int64, len(known)), END_WORD)
-    order = np.argsort(hashes)
+    hashes = np.fromiter(map(word_hash, known), np.int64, len(known))
+    at, frequent = _find(vocabulary.words, hashes)
+    codes = np.append(np.where(frequent, at + FREQUENT, hashes), EDGE)
+    order = np.argsort(codes)  # the edge comes first
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
-    hashes = hashes[order]
+    codes = codes[order]
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     ends = np.cumsum(lengths) - 1
-    ranks = np.full(int(lengths.sum()), rank[-1])
+    ranks = np.zeros(int(lengths.sum()), np.int64)
     inside = np.ones(len(ranks), bool)
     inside[ends] = False
     ranks[inside] = rank[np.fromiter(map(known.__getitem__, flat), np.int64, len(flat))]
-    before = np.append(0, ranks[:-1] + 1)
-    before[ends - lengths + 1] = 0
-    word_bits, text_bits = len(hashes).bit_length(), len(texts).bit_length() if chunk is not None else 0
+    before = np.append(0, ranks[:-1])  # what follows an end is the start of a text
+    word_bits, text_bits = len(codes).bit_length(), len(texts).bit_length() if chunk is not None else 0
     keys = (ranks << word_bits | before) << text_bits
     if chunk is not None:
         keys |= np.repeat(np.arange(len(texts)), lengths)
@@ -168,28 +166,24 @@ def _occurrences(texts: list[list[bytes]], vocabulary: Vocabulary, parts: int, c
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     counts, keys = np.diff(np.append(starts, len(keys))), keys[starts]
     own, keys = keys & ((1 << text_bits) - 1), keys >> text_bits
-    at, frequent = _find(vocabulary.words, hashes)
-    codes = np.append(START, np.where(frequent, at + FREQUENT, hashes))
-    ranks, before = keys >> word_bits, codes[keys & ((1 << word_bits) - 1)]
-    words = hashes[ranks]
-    spread = np.where(frequent[ranks], before * 7919, 0)
+    words, before = codes[keys >> word_bits], codes[keys & ((1 << word_bits) - 1)]
+    home = np.where(words >= FIRST_HASH, words, np.where(before >= FIRST_HASH, before, words * 7919 + before))
+    part = home % parts
     if chunk is not None:
-        spread += np.where(vocabulary.find_pairs(words, before)[1], chunk % parts, 0)
-    part = ((words % parts + spread % parts) % parts).astype(np.int32)
+        part = np.where(vocabulary.find_pairs(words, before)[1], (part + chunk) % parts, part)
     by_part = np.argsort(part, kind="stable")
-    bounds = np.flatnonzero(np.append(True, np.diff(part[by_part]) > 0))
-    for rows in np.split(by_part, bounds[1:]):
+    bounds = np.flatnonzero(np.diff(part[by_part])) + 1
+    for rows in np.split(by_part, bounds):
         yield int(part[rows[0]]), [words[rows], before[rows], *([own[rows]] if chunk is not None else []), counts[rows]]
 
 
 @dataclass(frozen=True)
 class _Counts:
-    """Training counts of one part: of pairs, of the words in them, and of rare predecessors."""
+    """Training counts of one part: of pairs, and of the rare words in them."""
 
     pairs: np.ndarray  # place of the word times the number of predecessors, plus place of the predecessor
     pair_counts: np.ndarray
     words: np.ndarray
-    word_counts: np.ndarray
     before: np.ndarray
     rare: np.ndarray
     rare_counts: np.ndarray
@@ -198,30 +192,22 @@ class _Counts:
     def merge(cls, blocks: list[bytes], rare: np.ndarray, rare_counts: np.ndarray) -> _Counts:
         columns = [unpack(block) for block in blocks] or [[np.zeros(0, np.int64)] * 3]
         words, before, counts = (np.concatenate(column) for column in zip(*columns))
+        del columns
         words, word_at = np.unique(words, return_inverse=True)
         before, before_at = np.unique(before, return_inverse=True)
         pairs, pair_at = np.unique(word_at * len(before) + before_at, return_inverse=True)
         # Sums of whole numbers are exact in doubles up to 2^53.
         pair_counts = np.bincount(pair_at, counts, len(pairs)).astype(np.int64)
-        word_counts = np.bincount(word_at, counts, len(words)).astype(np.int64)
         rare, first = np.unique(rare, return_index=True)
-        return cls(pairs, pair_counts, words, word_counts, before, rare, rare_counts[first])
+        return cls(pairs, pair_counts, words, before, rare, rare_counts[first])
 
     def of_words(self, words: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-        """Counts of words; those of a frequent word are spread over parts, but its total is known."""
+        """How often words occur, which is how often something follows them."""
+        at, there = _find(self.rare, words)
         total = np.zeros(len(words), np.int64)
-        for known, counts in ((self.words, self.word_counts), (vocabulary.words, vocabulary.counts)):
-            at, there = _find(known, words)
-            total[there] = counts[at[there]]
-        return total
-
-    def of_predecessors(self, before: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-        """How often predecessors are followed by something."""
-        at, there = _find(self.rare, before)
-        total = np.zeros(len(before), np.int64)
         total[there] = self.rare_counts[at[there]]
-        frequent = before < FIRST_HASH
-        total[frequent] = np.append(vocabulary.texts, vocabulary.counts)[before[frequent]]
+        frequent = words < FIRST_HASH
+        total[frequent] = vocabulary.counts[words[frequent]]
         return total
 
     def of_pairs(self, words: np.ndarray, before: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -239,14 +225,16 @@ def _tally(counts: _Counts, vocabulary: Vocabulary) -> list[np.ndarray]:
     """Deleted estimates of all training pairs: bucket, steps above an equal
     share for the pair and for the word (-1: none left), and occurrences."""
     word_at, before_at = np.divmod(counts.pairs, max(len(counts.before), 1))
-    followed = counts.of_predecessors(counts.before, vocabulary)[before_at]
+    followed = counts.of_words(counts.before, vocabulary)[before_at]
     equal = 1 / (vocabulary.distinct + 1)
     pair = (counts.pair_counts - 1) / np.maximum(followed - 1, 1)
     word = (counts.of_words(counts.words, vocabulary)[word_at] - 1) / max(vocabulary.tokens - 1, 1)
-    steps = [np.where(p > 0, np.rint(np.log2(np.maximum(p / equal, 2.0**-20)) * STEPS) + 20 * STEPS, -1) for p in (pair, word)]
-    keys = np.stack([bucket_of(followed), *steps]).astype(np.int64)
-    found, index = np.unique(keys, axis=1, return_inverse=True)
-    return [*found, np.bincount(index.ravel(), counts.pair_counts, found.shape[1]).astype(np.int64)]
+    pair, word = (
+        np.where(p > 0, np.rint(np.log2(np.maximum(p / equal, 2.0**-20)) * STEPS) + 20 * STEPS, -1).astype(np.int64) for p in (pair, word)
+    )
+    found, index = np.unique((bucket_of(followed) << 32) + (pair + 1 << 16) + word + 1, return_inverse=True)
+    seen = np.bincount(index, counts.pair_counts, len(found)).astype(np.int64)
+    return [found >> 32, (found >> 16 & 0xFFFF) - 1, (found & 0xFFFF) - 1, seen]
 
 
 def fit_weights(tally: np.ndarray, rounds: int = 60) -> np.ndarray:
@@ -302,13 +290,14 @@ def score_texts(docs: DataFrame, is_training: Column, id_column: str = "doc_id",
     word_counts = training.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")).checkpoint()
     vocabulary = learn_vocabulary(word_counts)
     parts = max(1, -(-vocabulary.tokens // TASK_WORDS))
-    frequent_from = vocabulary.tokens * FREQUENT_SHARE
+    frequent_from = vocabulary.tokens * PAIR_SHARE
 
     def rare_predecessors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _chunks(batches):
-            for part, (_, before, _) in _occurrences(texts, vocabulary, parts):
-                rare = np.unique(before[before >= FIRST_HASH])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rare), part, np.int32)), pa.array(rare)], names=["part", "word"])
+            for part, (words, before, _) in _occurrences(texts, vocabulary, parts):
+                asked = np.unique(before[(before >= FIRST_HASH) & (words >= FIRST_HASH)])
+                asked = asked[asked % parts != part]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(asked), part, np.int32)), pa.array(asked)], names=["part", "word"])
 
     def pair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _chunks(batches):
@@ -321,18 +310,22 @@ def score_texts(docs: DataFrame, is_training: Column, id_column: str = "doc_id",
         rare = table.filter(pc.is_null(table["block"]))
         counts = _Counts.merge(table["block"].drop_null().to_pylist(), rare["word"].to_numpy(), rare["count"].to_numpy())
         tally = pa.StructArray.from_arrays([pa.array(column) for column in _tally(counts, vocabulary)], ["bucket", "pair", "word", "seen"])
-        often = np.flatnonzero(counts.pair_counts >= frequent_from)
-        word_at, before_at = np.divmod(counts.pairs[often], max(len(counts.before), 1))
-        numbers = _find(vocabulary.words, counts.words[word_at])[0] << CODE_BITS | counts.before[before_at]
+        word_at, before_at = np.divmod(counts.pairs, max(len(counts.before), 1))
+        known = (counts.words < FIRST_HASH)[word_at] & (counts.before < FIRST_HASH)[before_at]
+        often = np.flatnonzero(known & (counts.pair_counts >= frequent_from))
+        word_at, before_at = word_at[often], before_at[often]
+        numbers = counts.words[word_at] << CODE_BITS | counts.before[before_at]
         frequent = pa.StructArray.from_arrays([pa.array(numbers), pa.array(counts.pair_counts[often])], ["pair", "count"])
         lists = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in (tally, frequent)]
         block = pack(*(getattr(counts, field.name) for field in fields(counts)))
         return pa.table([table["part"][:1], pa.array([block], pa.binary()), *lists], names=["part", "block", "tally", "frequent"])
 
-    followed = rows.mapInArrow(rare_predecessors, "part int, word long").join(word_counts, "word")
+    rare = word_counts.where((F.col("word") >= FIRST_HASH) & (F.col("count") < vocabulary.tokens * FREQUENT_SHARE))
+    at_home = rare.select(F.pmod("word", F.lit(parts)).cast("int").alias("part"), "word", "count")
+    followed = rows.mapInArrow(rare_predecessors, "part int, word long").join(rare, "word").select("part", "word", "count")
     learned = (
         training.mapInArrow(pair_blocks, "part int, block binary")
-        .unionByName(followed, allowMissingColumns=True)
+        .unionByName(at_home.union(followed), allowMissingColumns=True)
         .groupBy("part")
         .applyInArrow(
             learn_part,
@@ -365,13 +358,13 @@ def score_texts(docs: DataFrame, is_training: Column, id_column: str = "doc_id",
         part, counts = None, None
         for number, chunk, block in _by_part(batches):
             if number != part:
-                # Counts come before texts; a part of frequent pairs alone may have none.
+                # Counts come before texts; a part may have none.
                 part, counts = number, _Counts(*unpack(block)) if chunk is None else _Counts.merge([], *[np.zeros(0, np.int64)] * 2)
             if chunk is None:
                 continue
             words, before, text, times, own = unpack(block)
             word, pair = counts.of_words(words, vocabulary), counts.of_pairs(words, before, vocabulary)
-            followed = counts.of_predecessors(before, vocabulary)
+            followed = counts.of_words(before, vocabulary)
             mix = weights[bucket_of(followed)]
             chance = (
                 mix[:, 0] * pair / np.maximum(followed, 1)
