@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wagelake.functions.parsing import unparsable_integer
 from wagelake.functions.text import is_padded, utc_instant
+from wagelake.operators.gather import gather_rows
 from wagelake.plans.inputs import read_table, run_dir
 from wagelake.plans.salaries import (
     NUMBER_FIELDS,
@@ -119,7 +120,8 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 
 def latest_response_revisions(lines: DataFrame, as_of: int | _dt.date | None = None) -> DataFrame:
     """The clean state of each answer's latest revision; no row when that revision fails."""
-    return salaries_clean(type_salary_lines(latest_lines(lines)), as_of)
+    stated = gather_rows(lines.select("response_id", "revision", *SURVEY_FIELDS), "response_id", ["response_id", "revision"])
+    return salaries_clean(type_salary_lines(latest_lines(stated)), as_of)
 
 
 def response_file_reconciliation(files: DataFrame, lines: DataFrame) -> DataFrame:
