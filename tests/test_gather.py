@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from wagelake.operators.gather import gather_rows
-from wagelake.plans import quality
+from wagelake.plans import history, quality
 
 JOBS = [
     quality.latest_response_revisions_from_tables,
+    history.response_history_from_tables,
 ]
 
 

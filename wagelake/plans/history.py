@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wagelake.operators.gather import gather_rows
 from wagelake.plans.inputs import read_table
 from wagelake.plans.salaries import SURVEY_CLOSING_YEAR, SURVEY_FIELDS, salaries_clean, type_salary_lines
 
@@ -23,9 +24,9 @@ def answers_in_force(lines: DataFrame) -> DataFrame:
     response however often its lines were delivered.
     """
     so_far = Window.partitionBy("response_id").orderBy("submitted_at")
-    once = lines.select("response_id", "revision", "submitted_at", *SURVEY_FIELDS).dropDuplicates(
-        ["response_id", "revision"]
-    )
+    copy_keys = ["response_id", "revision"]
+    stated = gather_rows(lines.select(*copy_keys, "submitted_at", *SURVEY_FIELDS), "response_id", copy_keys)
+    once = stated.dropDuplicates(copy_keys)
     # The default frame includes rows submitted at the same moment.
     return once.withColumn("_highest", F.max("revision").over(so_far)).where("revision = _highest").drop("_highest")
 
