@@ -9,6 +9,7 @@ from wagelake.plans import history, quality
 
 JOBS = [
     quality.latest_response_revisions_from_tables,
+    quality.revision_field_changes_from_tables,
     history.response_history_from_tables,
 ]
 

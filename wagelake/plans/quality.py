@@ -277,7 +277,9 @@ def revision_field_changes(lines: DataFrame) -> DataFrame:
     revision of the same response, and how many of them changed the field
     (NULL-safe). Copies of a revision count once. The window runs per
     response, whose revisions are few."""
-    distinct = lines.select("response_id", "revision", *SURVEY_FIELDS).dropDuplicates(["response_id", "revision"])
+    copy_keys = ["response_id", "revision"]
+    stated = gather_rows(lines.select(*copy_keys, *SURVEY_FIELDS), "response_id", copy_keys)
+    distinct = stated.dropDuplicates(copy_keys)
     w = Window.partitionBy("response_id").orderBy("revision")
     with_prev = distinct.select(
         "response_id",
