@@ -72,3 +72,14 @@ def test_results_follow_corrections(spark, tmp_path, monkeypatch):
     for batch, results in expected.items():
         for name, (rows, total) in results.items():
             assert found[batch][name] == (rows, None if total is None else pytest.approx(total)), (batch, name)
+
+
+def test_few_earlier_answers_are_shuffled_for_a_batch(spark):
+    log = spark.range(200_000).withColumnRenamed("id", "response_id")
+    ids = spark.range(-50, 1_000).selectExpr("id * 150 AS response_id")
+    found = refresh._possibly_among(log, ids.union(ids))
+    wanted = log.join(ids, "response_id", "left_semi")
+    assert wanted.count() == wanted.join(found, "response_id").count() == 1_000
+    assert found.count() < 1_100
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan

@@ -45,6 +45,8 @@ AVERAGED = ["experience_level", "job_title"]
 # Answers kept beyond each bound when bounds are drawn, at least the ten that the results need.
 SPARE_ANSWERS = 1000
 LEAST_EXTREMES = 10
+# Response ids fall into 2^27 marks, 64 to a row, when earlier answers are looked up.
+MARKS = 1 << 27
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,19 @@ def _current(changes: DataFrame) -> DataFrame:
     return changes.groupBy("response_id").agg(F.max("revision").alias("revision"), F.max_by("new", "revision").alias("new"))
 
 
+def _possibly_among(log: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `log` with all the responses in `ids`, and few others.
+
+    Every task gets the marks of the ids, 2^21 short rows at most whatever the
+    batch, so the log is read where it lies and hardly any of it is shuffled.
+    """
+    mark = F.pmod(F.xxhash64("response_id"), F.lit(MARKS))
+    row, bit = F.shiftright(mark, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (mark % 64).cast("int"))
+    marks = ids.groupBy(row.alias("_row")).agg(F.bit_or(bit).alias("_marks"))
+    found = log.withColumns({"_row": row, "_bit": bit}).join(F.broadcast(marks), "_row")
+    return found.where(F.col("_marks").bitwiseAND(F.col("_bit")) != 0).select(*log.columns)
+
+
 def _extreme(high: int | None, low: int | None) -> Column:
     """Whether a salary lies beyond a bound; without bounds, every one does."""
     return F.lit(True) if high is None else (F.col("salary_usd") >= high) | (F.col("salary_usd") <= low)
@@ -118,7 +133,7 @@ def apply_batch(
     # Changed answers, each with the one that it replaces. Only the batch's own answers are looked up.
     log = read("changes", CHANGES, [entry.run for entry in done])
     arrived = _answers(lines, as_of)
-    known = _current(log.join(arrived.select("response_id"), "response_id", "left_semi"))
+    known = _current(_possibly_among(log, lines.select("response_id")) if done else log)
     known = known.select("response_id", F.col("revision").alias("known"), F.col("new").alias("old"))
     changes = arrived.join(known, "response_id", "left").where("known IS NULL OR revision > known")
     changes.select("response_id", "revision", "new", "old").write.parquet(part("changes"))
