@@ -167,3 +167,8 @@ def test_kmeans_bands_stay_within_a_thousandth_of_the_optimum(spark, distinct, b
 
 def test_kmeans_bands_of_an_empty_table(spark):
     assert kmeans_bands(spark.createDataFrame([], "v long"), "v").collect() == []
+
+
+def test_anomaly_scores_join_rows_with_peer_groups_where_they_lie(spark, tables_small):
+    scores = models.salary_anomaly_scores_from_tables(spark, tables_small)
+    assert "Exchange hashpartitioning" not in scores._jdf.queryExecution().executedPlan().toString()

@@ -226,6 +226,12 @@ def experience_level_classifier(clean: DataFrame, model_path: str | None = None)
     return label_levels(model, test)
 
 
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    folder = run_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def salary_anomaly_scores(
     clean: DataFrame,
     groups: list[list[str]] | None = None,
@@ -241,7 +247,9 @@ def salary_anomaly_scores(
     to the last group. The score is |x - median| / (1.4826 MAD)
     within that group, with a spread of at least 0.01 (about 1% of pay).
     Medians and MADs come from quantile sketches (partial aggregates), so a
-    group holding most rows costs no more than a small one. `expected_usd` is
+    group holding most rows costs no more than a small one. They are stored, so
+    that their size is known before rows are joined with them: while they are
+    few, the rows stay where they are instead of being sorted by group. `expected_usd` is
     the peer median, `peer_group` names the group used and `flagged` marks
     scores above `threshold`.
     """
@@ -253,6 +261,9 @@ def salary_anomaly_scores(
             F.count(F.lit(1)).alias(f"_n{level}"),
             F.percentile_approx("_x", 0.5, 10000).alias(f"_m{level}"),
         )
+        if level < len(groups) - 1:
+            stats = stats.where(F.col(f"_n{level}") >= F.lit(min_rows))
+        stats = _stored(stats, "peer-groups")
         logged = logged.join(stats, keys, "left")
         fits = F.col(f"_n{level}") >= F.lit(min_rows)
         chosen_level = F.when(fits, F.lit(level)) if chosen_level is None else chosen_level.when(fits, F.lit(level))
@@ -267,7 +278,7 @@ def salary_anomaly_scores(
     with_median = logged.withColumns({"_median": median, "_peer": peer_name, "_peer_key": peer_key})
     deviation = F.abs(F.col("_x") - F.col("_median"))
     mads = with_median.groupBy("_peer_key").agg(F.percentile_approx(deviation, 0.5, 10000).alias("_mad"))
-    scored = with_median.join(mads, "_peer_key")
+    scored = with_median.join(_stored(mads, "peer-groups"), "_peer_key")
     spread = F.greatest(F.col("_mad"), F.lit(MIN_SPREAD))
     score = deviation / (F.lit(MAD_SCALE) * spread)
     return scored.select(
