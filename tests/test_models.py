@@ -103,6 +103,20 @@ def test_level_classifier_quality_and_saved_model(spark, clean_medium, tmp_path)
     assert len(again) == 50
 
 
+@pytest.mark.parametrize("model", [models.salary_prediction_model])
+def test_models_clean_every_line_once(spark, tables_small, model):
+    rows = salaries.clean_from_tables(spark, tables_small)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    model(rows.mapInArrow(counted, rows.schema)).collect()
+    assert read.value == rows.count()
+
+
 def test_anomaly_scores_flag_unconverted_amounts(spark):
     # Made-up rows: one group of ordinary salaries and one amount left in a local currency.
     base = [(i, 1, 2024, "SE", "FT", "analyst", 50000 + 100 * i, "USD", 50000 + 100 * i, "US", "US", "M", "OS")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from wagelake.operators.effects import two_way_fit
 from wagelake.operators.kmeans1d import kmeans_bands
 from wagelake.plans.inputs import run_dir
-from wagelake.plans.salaries import clean_from_tables
+from wagelake.plans.salaries import SURVEY_CLOSING_YEAR, clean_from_tables, clean_once, typed_lines_from_tables
 
 # Number of pay bands.
 BANDS = 5
@@ -87,6 +87,11 @@ def title_country_salary_effects(clean: DataFrame) -> DataFrame:
     return fit.select("job_title", "company_country", "rows", F.exp("fitted").alias("fitted_usd"))
 
 
+def _model_rows(clean: DataFrame) -> DataFrame:
+    """What the two models read of the clean rows, stored so that lines are cleaned once."""
+    return _stored(clean.select("response_id", "revision", "salary_usd", "work_year", *SALARY_FEATURES), "model-rows")
+
+
 def split_holdout(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(training rows, held-out rows): response_id divisible by 5 is held out."""
     test = F.pmod(F.col("response_id"), F.lit(HOLDOUT_MODULUS)) == 0
@@ -108,6 +113,24 @@ def _encoders(cols: list[str]) -> list:
     ], onehot
 
 
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    folder = run_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _fit(pipeline: Pipeline, rows: DataFrame, columns: list[str]) -> PipelineModel:
+    """Fit a pipeline whose last stage learns from `features` and `columns`.
+
+    The learner reads its rows several times, and turning their text into
+    features takes longer than learning from them, so that is done once.
+    """
+    *encoders, learner = pipeline.getStages()
+    encoding = Pipeline(stages=encoders).fit(rows)
+    encoded = _stored(encoding.transform(rows).select("features", *columns), "training-rows")
+    return PipelineModel([*encoding.stages, learner.fit(encoded)])
+
+
 def salary_model_pipeline() -> Pipeline:
     """One-hot attributes + work year -> log salary by ridge least squares, solved
     by L-BFGS whatever the number of categories."""
@@ -131,7 +154,7 @@ def train_salary_model(train: DataFrame, path: str | None = None) -> PipelineMod
     training range of log salary, so a rare category cannot produce an absurd
     amount."""
     featured = _salary_features(train)
-    fitted = salary_model_pipeline().fit(featured)
+    fitted = _fit(salary_model_pipeline(), featured, ["log_salary"])
     lo, hi = featured.agg(F.min("log_salary"), F.max("log_salary")).first()
     clip = SQLTransformer(
         statement=f"SELECT *, LEAST(GREATEST(log_prediction, {float(lo)!r}), {float(hi)!r}) AS bounded_log_prediction "
@@ -155,7 +178,7 @@ def score_salaries(model: PipelineModel, clean: DataFrame) -> DataFrame:
 
 
 def salary_prediction_model(clean: DataFrame, model_path: str | None = None) -> DataFrame:
-    train, test = split_holdout(clean)
+    train, test = split_holdout(_model_rows(clean))
     model = train_salary_model(train, model_path)
     if model_path:
         model = PipelineModel.load(model_path)
@@ -226,12 +249,6 @@ def experience_level_classifier(clean: DataFrame, model_path: str | None = None)
     return label_levels(model, test)
 
 
-def _stored(df: DataFrame, job: str) -> DataFrame:
-    folder = run_dir(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def salary_anomaly_scores(
     clean: DataFrame,
     groups: list[list[str]] | None = None,
@@ -308,7 +325,7 @@ def title_country_salary_effects_from_tables(spark: SparkSession, tables_dir: st
 
 def salary_prediction_model_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'models')}/salary_prediction_model"
-    return salary_prediction_model(clean_from_tables(spark, tables_dir), path)
+    return salary_prediction_model(clean_once(typed_lines_from_tables(spark, tables_dir), SURVEY_CLOSING_YEAR), path)
 
 
 def experience_level_classifier_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
