@@ -103,7 +103,7 @@ def test_level_classifier_quality_and_saved_model(spark, clean_medium, tmp_path)
     assert len(again) == 50
 
 
-@pytest.mark.parametrize("model", [models.salary_prediction_model])
+@pytest.mark.parametrize("model", [models.salary_prediction_model, models.experience_level_classifier])
 def test_models_clean_every_line_once(spark, tables_small, model):
     rows = salaries.clean_from_tables(spark, tables_small)
     read = spark.sparkContext.accumulator(0)

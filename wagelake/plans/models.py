@@ -216,7 +216,7 @@ def train_level_classifier(train: DataFrame, path: str | None = None) -> Pipelin
     weights = class_weights(featured, "experience_level")
     weight_of = F.create_map(*[x for k, v in sorted(weights.items()) for x in (F.lit(k), F.lit(v))])
     weighted = featured.withColumn("class_weight", weight_of[F.col("experience_level")])
-    model = level_classifier_pipeline().fit(weighted)
+    model = _fit(level_classifier_pipeline(), weighted, ["level_idx", "class_weight"])
     if path:
         model.write().overwrite().save(path)
     return model
@@ -242,7 +242,7 @@ def label_levels(model: PipelineModel, clean: DataFrame) -> DataFrame:
 
 
 def experience_level_classifier(clean: DataFrame, model_path: str | None = None) -> DataFrame:
-    train, test = split_holdout(clean)
+    train, test = split_holdout(_model_rows(clean))
     model = train_level_classifier(train, model_path)
     if model_path:
         model = PipelineModel.load(model_path)
@@ -330,7 +330,7 @@ def salary_prediction_model_from_tables(spark: SparkSession, tables_dir: str) ->
 
 def experience_level_classifier_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'models')}/experience_level_classifier"
-    return experience_level_classifier(clean_from_tables(spark, tables_dir), path)
+    return experience_level_classifier(clean_once(typed_lines_from_tables(spark, tables_dir), SURVEY_CLOSING_YEAR), path)
 
 
 def salary_anomaly_scores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
