@@ -26,3 +26,11 @@ def test_copies_are_dropped_on_the_way_and_other_rows_kept(spark):
     found = gather_rows(rows, "key", ["key", "part"])
     assert found.distinct().count() == rows.distinct().count()
     assert 10_000 < found.count() < 10_100
+
+
+def test_tasks_get_no_more_rows_when_the_table_is_larger(spark, monkeypatch):
+    monkeypatch.setattr("wagelake.operators.gather.TASK_ROWS", 100)
+    shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(200 * shuffles).withColumnRenamed("id", "key")
+    found = gather_rows(rows, "key", ["key"])
+    assert found.rdd.getNumPartitions() == 2 * shuffles + 1 and found.count() == 200 * shuffles

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 
 from wagelake.session import ship_package
 
+# Most rows, on average, that one task gets to group or order.
+TASK_ROWS = 500_000
+
 
 def _first_rows(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -28,8 +31,13 @@ def gather_rows(df: DataFrame, key: str, copy_keys: Sequence[str]) -> DataFrame:
     """`df` partitioned by `key`; most rows that repeat an earlier one's `copy_keys` are gone.
 
     Later steps that group or order by `key` need no further shuffle. Those that
-    must see every row once still have to drop the remaining copies.
+    must see every row once still have to drop the remaining copies. A large
+    `df`, whose rows are counted first, gets more partitions than the session's
+    number for shuffles, so that a task's memory doesn't grow with the input.
     """
-    ship_package(df.sparkSession)
+    spark = df.sparkSession
+    ship_package(spark)
     keys = list(copy_keys)
-    return df.mapInArrow(lambda batches: _first_rows(batches, keys), df.schema).repartition(key)
+    first = df.mapInArrow(lambda batches: _first_rows(batches, keys), df.schema)
+    parts = df.count() // TASK_ROWS + 1
+    return first.repartition(parts, key) if parts > int(spark.conf.get("spark.sql.shuffle.partitions")) else first.repartition(key)
